@@ -15,6 +15,8 @@ Two arithmetic details differ between the engines and are handled here:
 
 from __future__ import annotations
 
+from ..operators.forecast import T975, Z975
+
 WINDOW = "(" + ", ".join(f"'{y}'" for y in range(2013, 2026)) + ")"
 
 REGION = "trim(split_part({a}, '<', 1), ' ')"
@@ -391,6 +393,245 @@ REGION_RECOVERY_SQL = (
 SELECT * FROM scored WHERE lower(region) = lower('velmora') ORDER BY region LIMIT 1"""
 )
 
+MEDIAN_SPLIT_SQL = (
+    REBOUND_PRELUDE
+    + """
+, medians AS (
+  SELECT CAST(median(manufacturing_share) AS DOUBLE) AS mm, CAST(median(healthcare_share) AS DOUBLE) AS hm
+  FROM panel WHERE year = 2019
+)
+SELECT region, manufacturing_share, healthcare_share, recovery_score,
+  CASE WHEN coalesce(manufacturing_share > mm, false) AND coalesce(healthcare_share > hm, false) THEN 'both'
+       WHEN coalesce(manufacturing_share > mm, false) THEN 'manufacturing-heavy'
+       WHEN coalesce(healthcare_share > hm, false) THEN 'healthcare-heavy'
+       ELSE 'neither' END AS profile
+FROM rebound, medians"""
+)
+
+_COHORTS = f"""
+, ordered AS (
+  SELECT row_number() OVER (ORDER BY {_COHORT_ORDER}) AS rank, count(*) OVER () AS n, region, recovery_score
+  FROM rebound
+),
+top_c AS (SELECT * FROM ordered WHERE rank <= 3),
+bottom_c AS (SELECT * FROM ordered WHERE rank > n - 3),
+summary AS (
+  SELECT (SELECT list(region ORDER BY rank) FROM top_c) AS top_regions,
+    (SELECT list(region ORDER BY rank) FROM bottom_c) AS bottom_regions,
+    (SELECT avg(recovery_score) FROM top_c) AS top_mean,
+    (SELECT avg(recovery_score) FROM bottom_c) AS bottom_mean
+)"""
+
+COHORT_CONTRAST_SQL = (
+    REBOUND_PRELUDE
+    + _COHORTS
+    + """
+SELECT top_regions, bottom_regions, top_mean, bottom_mean, bottom_mean - top_mean AS gap FROM summary"""
+)
+
+EXCLUSION_SENSITIVITY_SQL = (
+    REBOUND_PRELUDE
+    + _COHORTS
+    + """
+, without AS (
+  SELECT CAST(count(*) AS INTEGER) AS bottom_size, avg(recovery_score) AS bottom_mean_without
+  FROM bottom_c WHERE region IS DISTINCT FROM 'Velmora'
+)
+SELECT 'Velmora' AS excluded, bottom_size, bottom_mean_without, bottom_mean_without - top_mean AS gap_without,
+  bottom_mean - top_mean AS gap
+FROM without, summary"""
+)
+
+_VALUE_COLUMNS = [
+    "total_employed", "manufacturing_employed", "healthcare_employed", "manufacturing_share", "healthcare_share",
+    "pop_under_15", "pop_working_age", "pop_over_65", "old_age_dependency_ratio",
+]
+
+
+def _long(source: str, keys: str = "year, region") -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT {keys}, '{c}' AS \"column\", CAST({c} AS DOUBLE) AS value FROM {source}" for c in _VALUE_COLUMNS
+    )
+
+
+COMPARE_PANEL_PATHS_SQL = (
+    "WITH"
+    + _staging_ctes()
+    + ","
+    + _panel_cte("panel")
+    + ", "
+    + _staging_ctes(legacy=True).replace("stg_totals AS", "l_stg_totals AS", 1)
+    .replace("sector_rows", "l_sector_rows")
+    .replace("stg_sectors", "l_stg_sectors")
+    .replace("age_rows", "l_age_rows")
+    .replace("stg_demographics", "l_stg_demographics")
+    + ","
+    + _panel_cte("legacy", legacy=True)
+    .replace("FROM stg_totals t", "FROM l_stg_totals t")
+    .replace("JOIN stg_sectors s", "JOIN l_stg_sectors s")
+    .replace("JOIN stg_demographics d", "JOIN l_stg_demographics d")
+    + f"""
+, a1 AS (SELECT * FROM panel WHERE (year, region) IN (SELECT (year, region) FROM panel GROUP BY ALL HAVING count(*) = 1)),
+b1 AS (SELECT * FROM legacy WHERE (year, region) IN (SELECT (year, region) FROM legacy GROUP BY ALL HAVING count(*) = 1)),
+la AS ({_long('a1')}),
+lb AS ({_long('b1')})
+SELECT la.year, la.region, la."column", la.value AS sql_value, lb.value AS legacy_value
+FROM la JOIN lb ON la.year = lb.year AND la.region = lb.region AND la."column" = lb."column"
+WHERE NOT (la.value IS NOT DISTINCT FROM lb.value)
+  AND NOT (la.value IS NOT NULL AND lb.value IS NOT NULL AND isnan(la.value) AND isnan(lb.value))"""
+)
+
+COMPARE_SCORE_PATHS_SQL = (
+    SCORES_PRELUDE
+    + ","
+    + _rebound_cte()
+    + """
+, s1 AS (SELECT region, any_value(shock_magnitude) AS shock_magnitude, any_value(recovery_score) AS sql_recovery
+         FROM scored GROUP BY region HAVING count(*) = 1),
+r1 AS (SELECT region, any_value(recovery_score) AS legacy_recovery FROM rebound GROUP BY region HAVING count(*) = 1),
+both_paths AS (
+  SELECT s1.region, shock_magnitude, sql_recovery, legacy_recovery, legacy_recovery - sql_recovery AS difference
+  FROM s1 JOIN r1 ON s1.region = r1.region
+)
+SELECT region, shock_magnitude, sql_recovery, legacy_recovery, difference,
+  CAST(rank() OVER (ORDER BY sql_recovery DESC NULLS LAST) AS INTEGER) AS sql_rank,
+  CAST(rank() OVER (ORDER BY legacy_recovery DESC NULLS LAST) AS INTEGER) AS legacy_rank
+FROM both_paths"""
+)
+
+
+def _bad(c: str, ok: str) -> str:
+    return f"count(*) FILTER (WHERE NOT coalesce({c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE)) AND ({ok}), false))"
+
+
+PANEL_QUALITY_CHECKS_SQL = (
+    PANEL_PRELUDE
+    + """
+, checks AS (
+  SELECT 'row_count' AS name, CASE WHEN count(*) IN (26, 117) THEN 0 ELSE 1 END AS v FROM panel
+  UNION ALL SELECT 'not_null:year', count(*) FILTER (WHERE year IS NULL) FROM panel
+  UNION ALL SELECT 'not_null:region', count(*) FILTER (WHERE region IS NULL) FROM panel
+"""
+    + "".join(
+        f"  UNION ALL SELECT 'not_null:{c}', count(*) FILTER (WHERE {c} IS NULL"
+        + (f" OR isnan({c})" if c.endswith(("share", "ratio")) else "")
+        + ") FROM panel\n"
+        for c in _VALUE_COLUMNS
+    )
+    + """  UNION ALL SELECT 'accepted_values:region', count(*) FROM panel
+    WHERE NOT EXISTS (SELECT 1 FROM area_register r WHERE r.area_name = panel.region)
+  UNION ALL SELECT 'year_coverage',
+    (SELECT count(*) FROM range(2013, 2026) t(y) WHERE y NOT IN (SELECT year FROM panel))
+    + (SELECT count(DISTINCT year) FROM panel WHERE year NOT BETWEEN 2013 AND 2025)
+"""
+    + "".join(f"  UNION ALL SELECT 'positive:{c}', {_bad(c, c + ' > 0')} FROM panel\n"
+              for c in ["total_employed", "manufacturing_employed", "healthcare_employed"])
+    + "".join(f"  UNION ALL SELECT 'range:{c}', {_bad(c, f'{c} BETWEEN {lo} AND {hi}')} FROM panel\n"
+              for c, lo, hi in [("manufacturing_share", 0, 100), ("healthcare_share", 0, 100),
+                                ("old_age_dependency_ratio", 20, 60)])
+    + "".join(
+        f"  UNION ALL SELECT 'order:{c}', count(*) FILTER (WHERE NOT coalesce({c} <= total_employed, false)) FROM panel\n"
+        for c in ["manufacturing_employed", "healthcare_employed"]
+    )
+    + """)
+SELECT name AS "check", CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM checks"""
+)
+
+PROFILE_PANEL_COLUMNS_SQL = (
+    PANEL_PRELUDE
+    + f"""
+, long AS ({_long('panel')})
+SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min,
+  quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q75,
+  max(value) AS max
+FROM long GROUP BY "column"
+"""
+)
+
+_FIT_ROWS = """
+, fit_rows AS (
+  SELECT predictor, x, CAST(recovery_score AS DOUBLE) AS y FROM (
+    SELECT 'old_age_dependency_ratio' AS predictor, old_age_dependency_ratio AS x, recovery_score FROM rebound
+    UNION ALL SELECT 'manufacturing_share', manufacturing_share, recovery_score FROM rebound
+    UNION ALL SELECT 'healthcare_share', healthcare_share, recovery_score FROM rebound
+  ) WHERE x IS NOT NULL AND recovery_score IS NOT NULL AND isfinite(x) AND isfinite(recovery_score)
+),
+fits AS (
+  SELECT p.predictor, count(f.x) AS n, regr_slope(f.y, f.x) AS slope, regr_intercept(f.y, f.x) AS intercept,
+    min(f.x) AS lo, max(f.x) AS hi
+  FROM (VALUES ('old_age_dependency_ratio'), ('manufacturing_share'), ('healthcare_share')) p(predictor)
+  LEFT JOIN fit_rows f ON f.predictor = p.predictor GROUP BY p.predictor
+),
+kept AS (
+  SELECT predictor, n,
+    CASE WHEN n >= 2 AND hi > lo THEN slope END AS slope, CASE WHEN n >= 2 AND hi > lo THEN intercept END AS intercept,
+    lo, hi FROM fits
+)"""
+
+RECOVERY_TREND_FITS_SQL = REBOUND_PRELUDE + _FIT_ROWS + "\nSELECT predictor, n, slope, intercept FROM kept"
+
+TREND_LINE_POINTS_SQL = (
+    REBOUND_PRELUDE
+    + _FIT_ROWS
+    + """
+, pts AS (SELECT predictor, CAST(i AS INTEGER) AS i, lo + i * (hi - lo) / 99 AS x, slope, intercept
+          FROM kept, range(0, 100) t(i) WHERE slope IS NOT NULL)
+SELECT predictor, i, x, slope * x + intercept AS y FROM pts"""
+)
+
+
+def _t975(dof: str) -> str:
+    """Student's t 97.5% point: a table to 30 degrees of freedom, then Cornish-Fisher."""
+    z = Z975
+    g = [
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
+    ]
+    d = f"CAST({dof} AS DOUBLE)"
+    expansion = f"({z!r} + {g[0]!r} / {d} + {g[1]!r} / ({d} * {d}) + {g[2]!r} / ({d} * {d} * {d}) + {g[3]!r} / ({d} * {d} * {d} * {d}))"
+    table = "[" + ", ".join(repr(v) for v in T975) + "]"
+    return f"(CASE WHEN {dof} <= 30 THEN {table}[CAST({dof} AS INTEGER)] ELSE {expansion} END)"
+
+
+def linear_forecast_sql(series_ctes: str, key: str, calendar_source: str) -> str:
+    """Straight-line forecast over ``series(key, year, y)``; history rows come from ``calendar_source``."""
+    return f"""{series_ctes},
+fits AS (
+  SELECT {key}, count(*) AS n, avg(year) AS xbar, avg(y) AS ybar, regr_slope(y, year) AS b,
+    regr_sxx(y, year) AS sxx, regr_sxy(y, year) AS sxy, regr_syy(y, year) AS syy
+  FROM series WHERE y IS NOT NULL GROUP BY {key} HAVING regr_sxx(y, year) > 0
+),
+halves AS (
+  SELECT {key}, n, xbar, ybar, b, sxx,
+    CASE WHEN n - 2 > 0 THEN {_t975('n - 2')} * sqrt(greatest(syy - sxy * sxy / sxx, 0.0) / (n - 2)) ELSE 0.0 END AS half
+  FROM fits
+),
+calendar AS (
+  SELECT {key}, year FROM {calendar_source}
+  UNION ALL
+  SELECT {key}, CAST(last + k AS INTEGER) FROM (SELECT {key}, max(year) AS last FROM {calendar_source} GROUP BY {key}),
+    range(1, 4) AS t(k)
+),
+points AS (
+  SELECT c.year, c.{key}, h.ybar + h.b * (c.year - h.xbar) AS yhat,
+    h.half * sqrt(1 + 1 / CAST(h.n AS DOUBLE) + (c.year - h.xbar) * (c.year - h.xbar) / h.sxx) AS width
+  FROM calendar c JOIN halves h ON c.{key} = h.{key}
+)
+SELECT year, {key}, CAST(round_even(yhat, 0) AS BIGINT) AS yhat,
+  CAST(round_even(yhat - width, 0) AS BIGINT) AS yhat_lower,
+  CAST(round_even(yhat + width, 0) AS BIGINT) AS yhat_upper,
+  coalesce(year > (SELECT max(year) FROM {calendar_source}), false) AS is_forecast
+FROM points"""
+
+
+FORECAST_LINEAR_SQL = linear_forecast_sql(
+    PANEL_PRELUDE + ", series AS (SELECT region, year, CAST(total_employed AS DOUBLE) AS y FROM panel)",
+    "region",
+    "panel",
+)
+
 ORACLES = {
     "stage_totals": STAGE_TOTALS_SQL,
     "stage_sectors": STAGE_SECTORS_SQL,
@@ -422,4 +663,14 @@ ORACLES = {
     "forecast_calendar": FORECAST_CALENDAR_SQL,
     "mart_schema_tests": MART_SCHEMA_TESTS_SQL,
     "region_recovery": REGION_RECOVERY_SQL,
+    "forecast_linear": FORECAST_LINEAR_SQL,
+    "median_split": MEDIAN_SPLIT_SQL,
+    "cohort_contrast": COHORT_CONTRAST_SQL,
+    "exclusion_sensitivity": EXCLUSION_SENSITIVITY_SQL,
+    "compare_panel_paths": COMPARE_PANEL_PATHS_SQL,
+    "compare_score_paths": COMPARE_SCORE_PATHS_SQL,
+    "panel_quality_checks": PANEL_QUALITY_CHECKS_SQL,
+    "profile_panel_columns": PROFILE_PANEL_COLUMNS_SQL,
+    "recovery_trend_fits": RECOVERY_TREND_FITS_SQL,
+    "trend_line_points": TREND_LINE_POINTS_SQL,
 }
