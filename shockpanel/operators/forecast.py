@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import round_to_count, year_start
 from .common import attach_one_row
@@ -43,6 +44,7 @@ T975 = [
     2.05552944, 2.05183052, 2.04840714, 2.04522964, 2.04227246,
 ]
 Z975 = 1.959963984540054  # 97.5% point of the standard normal
+EXACT_DECIMAL = "decimal(38,0)"
 
 
 def t975(dof: Column) -> Column:
@@ -90,20 +92,34 @@ def forecast_linear(
     Fitted over the non-null values; an entity needs two of them in two
     distinct years. The interval is ``yhat +- t * s * sqrt(1 + 1/n + (x -
     xbar)^2 / Sxx)`` with ``n - 2`` degrees of freedom; with only two points
-    there is no residual freedom and the bounds equal ``yhat``. The fit is
-    centred on the mean year, so large years do not cancel digits.
+    there is no residual freedom and the bounds equal ``yhat``.
+
+    For an integral value column the fitted value is computed exactly, as the
+    rational ``(Sy * D + (n * Sxy - Sx * Sy) * (n * x - Sx)) / (n * D)`` with
+    ``D = n * Sxx - Sx^2`` over integer sums, and rounded half to even, so a
+    series on an exact line gets exactly that line and ties round the same
+    way on every engine.
     """
-    obs = series.where(F.col(value).isNotNull()).select(key, "year", F.col(value).cast("double").alias("_y"))
+    integral = isinstance(series.schema[value].dataType, T.IntegralType)
+    obs = series.where(F.col(value).isNotNull()).select(
+        key, F.col("year").cast("long").alias("_x"), F.col(value).alias("_v"), F.col(value).cast("double").alias("_y")
+    )
+    exact = EXACT_DECIMAL
+    xd, vd = F.col("_x").cast(exact), F.col("_v").cast(exact)
     fits = (
         obs.groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.avg("year").alias("_xbar"),
+            F.avg("_x").alias("_xbar"),
             F.avg("_y").alias("_ybar"),
-            F.regr_slope("_y", "year").alias("_b"),
-            F.regr_sxx("_y", "year").alias("_sxx"),
-            F.regr_sxy("_y", "year").alias("_sxy"),
-            F.regr_syy("_y", "year").alias("_syy"),
+            F.regr_slope("_y", "_x").alias("_b"),
+            F.regr_sxx("_y", "_x").alias("_sxx"),
+            F.regr_sxy("_y", "_x").alias("_sxy"),
+            F.regr_syy("_y", "_x").alias("_syy"),
+            F.sum(xd).alias("_sx"),
+            F.sum(vd).alias("_sv"),
+            F.sum(xd * xd).alias("_sxx_raw"),
+            F.sum(xd * vd).alias("_sxv_raw"),
         )
         .where(F.col("_sxx") > 0)
     )
@@ -111,16 +127,30 @@ def forecast_linear(
     dof = F.col("_n") - 2
     s = F.when(dof > 0, F.sqrt(sse / dof)).otherwise(F.lit(0.0))
     half = F.when(dof > 0, t975(dof)).otherwise(F.lit(0.0)) * s
-    fits = fits.select(key, "_n", "_xbar", "_ybar", "_b", "_sxx", half.alias("_half"))
+    n_d = F.col("_n").cast(exact)
+    det = (n_d * F.col("_sxx_raw") - F.col("_sx") * F.col("_sx")).cast(exact)
+    slope_num = (n_d * F.col("_sxv_raw") - F.col("_sx") * F.col("_sv")).cast(exact)
+    fits = fits.select(
+        key, "_n", "_xbar", "_ybar", "_b", "_sxx", half.alias("_half"), "_sx", "_sv",
+        det.alias("_det"), slope_num.alias("_slope_num"),
+    )
     calendar = forecast_calendar(series, key, periods)
     joined = calendar.join(fits, key, "inner")
     dx = F.col("year") - F.col("_xbar")
-    yhat = F.col("_ybar") + F.col("_b") * dx
+    if integral:
+        x_d = F.col("year").cast(exact)
+        numerator = (F.col("_sv") * F.col("_det") + F.col("_slope_num") * (n_d * x_d - F.col("_sx"))).cast(exact)
+        exact_yhat = numerator / (n_d * F.col("_det")).cast(exact)
+        yhat_count = F.bround(exact_yhat, 0).cast("long")
+        yhat = exact_yhat.cast("double")
+    else:
+        yhat = F.col("_ybar") + F.col("_b") * dx
+        yhat_count = round_to_count(yhat)
     width = F.col("_half") * F.sqrt(1 + 1 / F.col("_n") + dx * dx / F.col("_sxx"))
     out = joined.select(
         "year",
         key,
-        round_to_count(yhat).alias("yhat"),
+        yhat_count.alias("yhat"),
         round_to_count(yhat - width).alias("yhat_lower"),
         round_to_count(yhat + width).alias("yhat_upper"),
     )

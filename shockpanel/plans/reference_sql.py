@@ -595,16 +595,38 @@ def _t975(dof: str) -> str:
     return f"(CASE WHEN {dof} <= 30 THEN {table}[CAST({dof} AS INTEGER)] ELSE {expansion} END)"
 
 
+def _round_half_even(num: str, den: str) -> str:
+    """``num / den`` (``den > 0``, integers) rounded half to even, exactly."""
+    q = f"(CASE WHEN ({num}) >= 0 THEN ({num}) // ({den}) ELSE -((-({num}) + ({den}) - 1) // ({den})) END)"
+    r = f"(({num}) - {q} * ({den}))"
+    return (
+        f"(CASE WHEN 2 * {r} > ({den}) THEN {q} + 1 WHEN 2 * {r} < ({den}) THEN {q} "
+        f"WHEN (({q} % 2) + 2) % 2 = 1 THEN {q} + 1 ELSE {q} END)"
+    )
+
+
 def linear_forecast_sql(series_ctes: str, key: str, calendar_source: str) -> str:
-    """Straight-line forecast over ``series(key, year, y)``; history rows come from ``calendar_source``."""
+    """Straight-line forecast over ``series(key, year, y)`` with integral ``y``.
+
+    History rows come from ``calendar_source``. The fitted value is the exact
+    rational from integer sums, rounded half to even in integers.
+    """
+    h = "HUGEINT"
+    num = (
+        f"(h.sv * h.det + h.slope_num * (CAST(h.n AS {h}) * CAST(c.year AS {h}) - h.sx))"
+    )
+    den = f"(CAST(h.n AS {h}) * h.det)"
     return f"""{series_ctes},
 fits AS (
-  SELECT {key}, count(*) AS n, avg(year) AS xbar, avg(y) AS ybar, regr_slope(y, year) AS b,
-    regr_sxx(y, year) AS sxx, regr_sxy(y, year) AS sxy, regr_syy(y, year) AS syy
+  SELECT {key}, count(*) AS n, avg(year) AS xbar, regr_sxx(y, year) AS sxx, regr_sxy(y, year) AS sxy,
+    regr_syy(y, year) AS syy,
+    sum(CAST(year AS {h})) AS sx, sum(CAST(y AS {h})) AS sv,
+    sum(CAST(year AS {h}) * CAST(year AS {h})) AS sxx_raw, sum(CAST(year AS {h}) * CAST(y AS {h})) AS sxv_raw
   FROM series WHERE y IS NOT NULL GROUP BY {key} HAVING regr_sxx(y, year) > 0
 ),
 halves AS (
-  SELECT {key}, n, xbar, ybar, b, sxx,
+  SELECT {key}, n, xbar, sxx, sx, sv,
+    CAST(n AS {h}) * sxx_raw - sx * sx AS det, CAST(n AS {h}) * sxv_raw - sx * sv AS slope_num,
     CASE WHEN n - 2 > 0 THEN {_t975('n - 2')} * sqrt(greatest(syy - sxy * sxy / sxx, 0.0) / (n - 2)) ELSE 0.0 END AS half
   FROM fits
 ),
@@ -615,11 +637,12 @@ calendar AS (
     range(1, 4) AS t(k)
 ),
 points AS (
-  SELECT c.year, c.{key}, h.ybar + h.b * (c.year - h.xbar) AS yhat,
+  SELECT c.year, c.{key}, {_round_half_even(num, den)} AS yhat_count,
+    CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) AS yhat,
     h.half * sqrt(1 + 1 / CAST(h.n AS DOUBLE) + (c.year - h.xbar) * (c.year - h.xbar) / h.sxx) AS width
   FROM calendar c JOIN halves h ON c.{key} = h.{key}
 )
-SELECT year, {key}, CAST(round_even(yhat, 0) AS BIGINT) AS yhat,
+SELECT year, {key}, CAST(yhat_count AS BIGINT) AS yhat,
   CAST(round_even(yhat - width, 0) AS BIGINT) AS yhat_lower,
   CAST(round_even(yhat + width, 0) AS BIGINT) AS yhat_upper,
   coalesce(year > (SELECT max(year) FROM {calendar_source}), false) AS is_forecast
@@ -627,7 +650,7 @@ FROM points"""
 
 
 FORECAST_LINEAR_SQL = linear_forecast_sql(
-    PANEL_PRELUDE + ", series AS (SELECT region, year, CAST(total_employed AS DOUBLE) AS y FROM panel)",
+    PANEL_PRELUDE + ", series AS (SELECT region, year, total_employed AS y FROM panel)",
     "region",
     "panel",
 )
