@@ -11,7 +11,7 @@ size is bounded by the shuffle partition count, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
@@ -42,8 +42,22 @@ def with_position(df: DataFrame, order: list[Column], position_col: str = "posit
     part = F.shiftright(F.col("_row_id"), _PARTITION_SHIFT)
     local = F.col("_row_id") - F.shiftleft(part, _PARTITION_SHIFT)
     counts = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    # One element per sort partition: the running offsets are a prefix sum
+    # over a list bounded by the partition count, computed in one task.
+    parts = counts.agg(F.sort_array(F.collect_list(F.struct("_part", "_n"))).alias("_parts"))
+    offsets = parts.select(
+        F.explode(
+            F.transform(
+                "_parts",
+                lambda p, i: F.struct(
+                    p["_part"].alias("_part"),
+                    F.aggregate(F.slice("_parts", 1, i), F.lit(0).cast("long"), lambda acc, q: acc + q["_n"]).alias(
+                        "_offset"
+                    ),
+                ),
+            )
+        ).alias("_o")
+    ).select("_o._part", "_o._offset")
     return (
         ids.withColumn("_part", part)
         .join(F.broadcast(offsets), "_part")
