@@ -13,6 +13,7 @@ from .numbers import (
     binary_percent,
     exact_mean_2dp,
     exact_percent,
+    in_window,
     is_window_year,
     rint_2dp,
     round_to_count,
@@ -31,6 +32,7 @@ __all__ = [
     "binary_percent",
     "exact_mean_2dp",
     "exact_percent",
+    "in_window",
     "is_window_year",
     "region_name",
     "rint_2dp",

@@ -35,16 +35,21 @@ def window_years(first: int, last: int) -> list[str]:
     return [str(y) for y in range(first, last + 1)]
 
 
-def is_window_year(year_text: Column | str, first: int = 2013, last: int = 2025) -> Column:
-    """True when the year text is exactly one of the window years.
-
-    No trimming: ``'2019*'``, ``' 2019'``, ``'Notes'`` and null are all
-    outside. The column is cast to text first, so an integer year column
-    works too. ``isin`` on a text column reaches the Parquet scan as a pushed
-    filter.
+def in_window(year_text: Column | str, first: int = 2013, last: int = 2025) -> Column:
+    """Filter predicate: the year text is exactly one of the window years.
+
+    No trimming: ``'2019*'``, ``' 2019'`` and ``'Notes'`` are outside, and a
+    null year gives null, which a filter drops. A bare ``IN`` list on the
+    text column reaches the Parquet scan as a pushed filter, so rows of other
+    years are skipped by row-group statistics. The column is cast to text,
+    which is a no-op for text and makes an integer year column work too.
     """
-    c = _col(year_text)
-    return F.coalesce(c.cast("string").isin(window_years(first, last)), F.lit(False))
+    return _col(year_text).cast("string").isin(window_years(first, last))
+
+
+def is_window_year(year_text: Column | str, first: int = 2013, last: int = 2025) -> Column:
+    """Like :func:`in_window` but never null, for counting: null years are outside."""
+    return F.coalesce(in_window(year_text, first, last), F.lit(False))
 
 
 def to_persons(thousands: Column | str, rounding: str = "nearest") -> Column:

@@ -253,7 +253,13 @@ def stable_seed(key: object) -> int:
 
 def forecast_group(pdf: pd.DataFrame, key: str, periods: int, level: float) -> pd.DataFrame:
     """Fit one entity's changepoint trend and predict its calendar rows."""
-    empty = pd.DataFrame({key: [], "year": [], "yhat": [], "yhat_lower": [], "yhat_upper": []})
+    empty = pd.DataFrame(
+        {
+            key: pdf[key].iloc[:0].reset_index(drop=True),
+            "year": pd.Series([], dtype="int32"),
+            **{c: pd.Series([], dtype="float64") for c in ("yhat", "yhat_lower", "yhat_upper")},
+        }
+    )
     obs = pdf.dropna(subset=["y"]).sort_values(["year", "y"], kind="mergesort")
     if len(obs) < 2:
         return empty

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import age_bucket, is_window_year, region_name, sector_class, to_persons
+from ..functions import age_bucket, in_window, region_name, sector_class, to_persons
 
 DEFAULT_FIRST_YEAR = 2013
 DEFAULT_LAST_YEAR = 2025
@@ -33,7 +33,7 @@ def window_rows(df: DataFrame, first: int = DEFAULT_FIRST_YEAR, last: int = DEFA
     This drops export footers (null or ``Notes`` years), starred provisional
     years such as ``2019*`` and years outside the window.
     """
-    return df.where(is_window_year("year", first, last))
+    return df.where(in_window("year", first, last))
 
 
 def _typed(df: DataFrame, rule: str, first: int, last: int) -> DataFrame:
