@@ -53,7 +53,7 @@ def region_name(area: Column | str, rule: str = "scheduled") -> Column:
     The scheduled rule strips only U+0020 spaces at both ends, so tabs and
     no-break spaces survive; the legacy rule strips every kind of whitespace.
     """
-    head = F.split_part(_col(area), F.lit("<"), F.lit(1))
+    head = F.substring_index(_col(area), "<", 1)
     if rule == "scheduled":
         return F.trim(head)
     if rule == "legacy":

@@ -20,6 +20,8 @@ series that ends early has extrapolated rows marked false.
 
 from __future__ import annotations
 
+import functools
+import math
 import sys
 import zlib
 
@@ -172,7 +174,7 @@ def _design(t: np.ndarray, cps: np.ndarray) -> np.ndarray:
     return np.column_stack([t, np.ones_like(t), hinge])
 
 
-def fit_changepoint_trend(t: np.ndarray, y: np.ndarray, iterations: int = 80) -> dict:
+def fit_changepoint_trend(t: np.ndarray, y: np.ndarray, iterations: int = 30, tol: float = 1e-6) -> dict:
     """Posterior mode of the piecewise-linear trend on scaled time and values.
 
     ``t`` is sorted time scaled to [0, 1]; ``y`` the scaled values. The L1
@@ -198,14 +200,18 @@ def fit_changepoint_trend(t: np.ndarray, y: np.ndarray, iterations: int = 80) ->
     theta = np.linalg.solve(ata + np.eye(a.shape[1]) * 1e-6, aty)
     sigma2 = max(float(np.mean((y - a @ theta) ** 2)), 1e-8)
     s0 = NOISE_PRIOR_SD**2
+    yty = float(y @ y)
+    diag = np.arange(a.shape[1])
+    system = ata.copy()
     for _ in range(iterations):
-        penalty = np.empty(a.shape[1])
-        penalty[:2] = sigma2 / SLOPE_PRIOR_SD**2
-        penalty[2:] = (sigma2 / CHANGE_PRIOR_SCALE) / np.maximum(np.abs(theta[2:]), 1e-10)
-        new = np.linalg.solve(ata + np.diag(penalty), aty)
-        rss = float(np.sum((y - a @ new) ** 2))
-        sigma2 = max(s0 * (-n + np.sqrt(n * n + 4.0 * rss / s0)) / 2.0, 1e-8)
-        done = np.max(np.abs(new - theta)) < 1e-9
+        system[diag, diag] = ata[diag, diag]
+        system[0, 0] += sigma2 / SLOPE_PRIOR_SD**2
+        system[1, 1] += sigma2 / SLOPE_PRIOR_SD**2
+        system[diag[2:], diag[2:]] += (sigma2 / CHANGE_PRIOR_SCALE) / np.maximum(np.abs(theta[2:]), 1e-10)
+        new = np.linalg.solve(system, aty)
+        rss = max(yty - 2.0 * float(new @ aty) + float(new @ ata @ new), 0.0)
+        sigma2 = max(s0 * (-n + math.sqrt(n * n + 4.0 * rss / s0)) / 2.0, 1e-8)
+        done = float(np.max(np.abs(new - theta))) < tol
         theta = new
         if done:
             break
@@ -218,22 +224,32 @@ def _trend(t: np.ndarray, fit: dict) -> np.ndarray:
     return _design(t, fit["cps"]) @ np.concatenate([[fit["k"], fit["m"]], fit["deltas"]])
 
 
-def _simulated_bounds(t: np.ndarray, fit: dict, rng: np.random.Generator, level: float) -> tuple[np.ndarray, np.ndarray]:
-    """Quantiles of simulated trend-plus-noise paths at scaled times ``t``."""
-    base = _trend(t, fit)
-    horizon = float(t.max())
+def _simulated_future_bounds(
+    t_future: np.ndarray, fit: dict, rng: np.random.Generator, level: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Quantiles of simulated trend-plus-noise paths at future scaled times.
+
+    Future slope changes arrive as a Poisson process with the fitted
+    changepoint rate, at uniform times after the history (t > 1), with
+    Laplace sizes of the mean absolute fitted change; observation noise is
+    added on top. Only future times are simulated: a change after the history
+    cannot move a historical point.
+    """
+    base = _trend(t_future, fit)
+    horizon = float(t_future.max())
     n_cp = fit["cps"].size
     rate = n_cp * (horizon - 1.0) if horizon > 1.0 else 0.0
-    counts = rng.poisson(rate, SAMPLES) if rate > 0 else np.zeros(SAMPLES, dtype=int)
-    width = int(counts.max()) if counts.size else 0
     paths = np.repeat(base[None, :], SAMPLES, axis=0)
-    if width > 0:
-        times = 1.0 + rng.random((SAMPLES, width)) * (horizon - 1.0)
-        scale = float(np.mean(np.abs(fit["deltas"]))) + 1e-8 if n_cp else 1e-8
-        changes = rng.laplace(0.0, scale, (SAMPLES, width))
-        changes *= np.arange(width)[None, :] < counts[:, None]
-        hinge = np.maximum(t[None, None, :] - times[:, :, None], 0.0)
-        paths += np.einsum("sj,sjt->st", changes, hinge)
+    if rate > 0:
+        counts = rng.poisson(rate, SAMPLES)
+        width = int(counts.max())
+        if width > 0:
+            times = 1.0 + rng.random((SAMPLES, width)) * (horizon - 1.0)
+            scale = float(np.mean(np.abs(fit["deltas"]))) + 1e-8
+            changes = rng.laplace(0.0, scale, (SAMPLES, width))
+            changes *= np.arange(width)[None, :] < counts[:, None]
+            for j, tj in enumerate(t_future):
+                paths[:, j] += np.sum(changes * np.maximum(tj - times, 0.0), axis=1)
     paths += rng.normal(0.0, fit["sigma"], paths.shape)
     tail = (1.0 - level) / 2.0
     lower, upper = np.quantile(paths, [tail, 1.0 - tail], axis=0)
@@ -251,36 +267,61 @@ def stable_seed(key: object) -> int:
     return zlib.crc32(str(key).encode("utf-8"))
 
 
+@functools.lru_cache(maxsize=16)
+def _normal_quantile(p: float) -> float:
+    """Standard normal quantile by bisection on the error function."""
+    lo, hi = -10.0, 10.0
+    for _ in range(100):
+        mid = (lo + hi) / 2
+        if 0.5 * (1 + math.erf(mid / math.sqrt(2))) < p:
+            lo = mid
+        else:
+            hi = mid
+    return (lo + hi) / 2
+
+
 def forecast_group(pdf: pd.DataFrame, key: str, periods: int, level: float) -> pd.DataFrame:
-    """Fit one entity's changepoint trend and predict its calendar rows."""
-    empty = pd.DataFrame(
-        {
-            key: pdf[key].iloc[:0].reset_index(drop=True),
-            "year": pd.Series([], dtype="int32"),
-            **{c: pd.Series([], dtype="float64") for c in ("yhat", "yhat_lower", "yhat_upper")},
-        }
-    )
-    obs = pdf.dropna(subset=["y"]).sort_values(["year", "y"], kind="mergesort")
-    if len(obs) < 2:
-        return empty
+    """Fit one entity's changepoint trend and predict its calendar rows.
+
+    Historical rows get the fitted trend with bounds of the observation
+    noise, whose quantiles are known exactly; future rows get simulated
+    bounds that add possible slope changes to the noise.
+    """
+    years_all = pdf["year"].to_numpy(dtype=np.int64)
+    values = pdf["y"].to_numpy(dtype=float)
+    keep = ~np.isnan(values)
     entity = pdf[key].iloc[0]
-    years_hist = np.sort(pdf["year"].to_numpy(dtype=np.int64), kind="mergesort")
-    last = int(years_hist.max())
-    years = np.concatenate([years_hist, np.arange(last + 1, last + periods + 1)])
-    obs_days = _year_days(obs["year"].to_numpy())
-    start, span = obs_days.min(), obs_days.max() - obs_days.min()
-    y = obs["y"].to_numpy(dtype=float)
-    y_scale = float(np.max(np.abs(y))) or 1.0
-    all_days = _year_days(years)
+    if keep.sum() < 2:
+        return pd.DataFrame(
+            {
+                key: pdf[key].iloc[:0].reset_index(drop=True),
+                "year": pd.Series([], dtype="int32"),
+                **{c: pd.Series([], dtype="float64") for c in ("yhat", "yhat_lower", "yhat_upper")},
+            }
+        )
+    obs_years, y = years_all[keep], values[keep]
+    order = np.lexsort((y, obs_years))
+    obs_years, y = obs_years[order], y[order]
+    years_hist = np.sort(years_all, kind="mergesort")
+    last = int(years_hist[-1])
+    future = np.arange(last + 1, last + periods + 1)
+    years = np.concatenate([years_hist, future])
+    obs_days = _year_days(obs_years)
+    start, span = obs_days[0], obs_days[-1] - obs_days[0]
     if span <= 0:
         flat = np.full(years.size, float(np.mean(y)))
         return pd.DataFrame({key: entity, "year": years, "yhat": flat, "yhat_lower": flat, "yhat_upper": flat})
+    y_scale = float(np.max(np.abs(y))) or 1.0
     fit = fit_changepoint_trend((obs_days - start) / span, y / y_scale)
-    t = (all_days - start) / span
-    rng = np.random.default_rng(stable_seed(entity))
-    yhat = _trend(t, fit) * y_scale
-    lower, upper = _simulated_bounds(t, fit, rng, level)
-    lower, upper = np.minimum(lower * y_scale, yhat), np.maximum(upper * y_scale, yhat)
+    t_hist = (_year_days(years_hist) - start) / span
+    t_future = (_year_days(future) - start) / span
+    hist = _trend(t_hist, fit)
+    z = _normal_quantile(1.0 - (1.0 - level) / 2.0) * fit["sigma"]
+    lower_f, upper_f = _simulated_future_bounds(t_future, fit, np.random.default_rng(stable_seed(entity)), level)
+    yhat = np.concatenate([hist, _trend(t_future, fit)]) * y_scale
+    lower = np.concatenate([hist - z, lower_f]) * y_scale
+    upper = np.concatenate([hist + z, upper_f]) * y_scale
+    lower, upper = np.minimum(lower, yhat), np.maximum(upper, yhat)
     return pd.DataFrame({key: entity, "year": years, "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper})
 
 
@@ -308,7 +349,12 @@ def forecast_changepoint(
     # pandas, not this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    fitted = slim.groupBy(key).applyInPandas(fit, out_schema)
+    # The grouped input is small but each group costs a model fit, so the
+    # partition count follows the cluster's cores rather than the byte size
+    # that adaptive execution would coalesce to.
+    spark = series.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    fitted = slim.repartition(tasks, key).groupBy(key).applyInPandas(fit, out_schema)
     rounded = fitted.select(
         "year",
         key,
