@@ -8,7 +8,7 @@ the cohort size ``k``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import exact_percent, sign_class
@@ -349,3 +349,73 @@ def compare_score_paths(sql_scores: DataFrame, rebound: DataFrame) -> DataFrame:
         F.col("sql_rank").cast("int"),
         F.col("legacy_rank").cast("int"),
     )
+
+
+def _yearly_employment(panel: DataFrame) -> DataFrame:
+    """``(region, year, employed)``: the largest total of each region's year, as at milestones."""
+    return panel.groupBy("region", "year").agg(F.max("total_employed").alias("employed"))
+
+
+def employment_index(panel: DataFrame, base_year: int = 2019) -> DataFrame:
+    """Employment of every panel year as an index of the base year (base = 100).
+
+    Exact and rounded to 2 decimals, halves away from zero; null when the
+    region has no base-year employment or it is 0. The base is attached with
+    a window partitioned by region, on the partitioning the yearly
+    aggregation already produced, so there is a single shuffle.
+    """
+    yearly = _yearly_employment(panel)
+    by_region = Window.partitionBy("region")
+    base = F.max(F.when(F.col("year") == base_year, F.col("employed"))).over(by_region)
+    return yearly.select(
+        "region", "year", "employed", exact_percent("employed", base).alias("employment_index")
+    )
+
+
+def recovery_year(panel: DataFrame, base_year: int = 2019, shock_year: int = 2020) -> DataFrame:
+    """Per region: the first year after the shock year with employment back at the base level.
+
+    ``recovery_year`` is null when employment never returns to the base-year
+    level in the panel, or the base year is missing; ``years_to_recover`` is
+    its distance from the shock year.
+    """
+    yearly = _yearly_employment(panel)
+    by_region = Window.partitionBy("region")
+    with_base = yearly.withColumn(
+        "_base", F.max(F.when(F.col("year") == base_year, F.col("employed"))).over(by_region)
+    )
+    back = (F.col("year") > shock_year) & (F.col("employed") >= F.col("_base"))
+    out = with_base.groupBy("region").agg(
+        F.max("_base").alias(f"employed_{base_year}"),
+        F.min(F.when(back, F.col("year"))).alias("recovery_year"),
+    )
+    return out.select(
+        "region",
+        f"employed_{base_year}",
+        F.col("recovery_year").cast("int"),
+        (F.col("recovery_year") - F.lit(shock_year)).cast("int").alias("years_to_recover"),
+    )
+
+
+def dependency_quartile_recovery(scores: DataFrame) -> DataFrame:
+    """Mean shock and recovery per quartile of the old-age dependency ratio.
+
+    Quartile boundaries are the exact interpolated 25%, 50% and 75% points
+    of the scored regions' ratios; a ratio equal to a boundary belongs to the
+    lower quartile. Regions without a ratio are left out.
+    """
+    rows = scores.where(F.col("old_age_dependency_ratio").isNotNull())
+    long = rows.select(F.lit("ratio").alias("column"), F.col("old_age_dependency_ratio").alias("value"))
+    bounds = exact_quantiles(long, "column", "value", {"_q1": 0.25, "_q2": 0.5, "_q3": 0.75}).drop("column")
+    ratio = F.col("old_age_dependency_ratio")
+    quartile = (
+        F.when(ratio <= F.col("_q1"), 1).when(ratio <= F.col("_q2"), 2).when(ratio <= F.col("_q3"), 3).otherwise(4)
+    )
+    tagged = attach_one_row(rows, bounds).withColumn("quartile", quartile.cast("int"))
+    return tagged.groupBy("quartile").agg(
+        F.count(F.lit(1)).alias("regions"),
+        F.min(ratio).alias("min_ratio"),
+        F.max(ratio).alias("max_ratio"),
+        F.avg("shock_magnitude").alias("mean_shock"),
+        F.avg("recovery_score").alias("mean_recovery"),
+    )

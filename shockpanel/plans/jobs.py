@@ -173,6 +173,18 @@ def compare_score_paths(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.compare_score_paths(recovery_scores(panel), rebound_scores(panel))
 
 
+def employment_index(spark: SparkSession, folder: str, base_year: int = 2019) -> DataFrame:
+    return analysis.employment_index(panel_of(spark, folder), base_year)
+
+
+def recovery_year(spark: SparkSession, folder: str, base_year: int = 2019, shock_year: int = 2020) -> DataFrame:
+    return analysis.recovery_year(panel_of(spark, folder), base_year, shock_year)
+
+
+def dependency_quartile_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.dependency_quartile_recovery(recovery_scores(panel_of(spark, folder)))
+
+
 # Audits of the raw input --------------------------------------------------------
 
 

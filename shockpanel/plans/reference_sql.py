@@ -579,6 +579,44 @@ TREND_LINE_POINTS_SQL = (
 SELECT predictor, i, x, slope * x + intercept AS y FROM pts"""
 )
 
+_YEARLY = """
+, yearly AS (SELECT region, year, max(total_employed) AS employed FROM panel GROUP BY region, year),
+based AS (
+  SELECT y.*, b.employed AS base FROM yearly y
+  LEFT JOIN (SELECT region, employed FROM yearly WHERE year = 2019) b ON b.region = y.region
+)"""
+
+EMPLOYMENT_INDEX_SQL = (
+    PANEL_PRELUDE + _YEARLY + f"\nSELECT region, year, employed, {_pct('employed', 'base')} AS employment_index FROM based"
+)
+
+RECOVERY_YEAR_SQL = (
+    PANEL_PRELUDE
+    + _YEARLY
+    + """
+SELECT region, max(base) AS employed_2019,
+  CAST(min(CASE WHEN year > 2020 AND employed >= base THEN year END) AS INTEGER) AS recovery_year,
+  CAST(min(CASE WHEN year > 2020 AND employed >= base THEN year END) - 2020 AS INTEGER) AS years_to_recover
+FROM based GROUP BY region"""
+)
+
+DEPENDENCY_QUARTILE_RECOVERY_SQL = (
+    SCORES_PRELUDE
+    + """
+, rows AS (SELECT * FROM scored WHERE old_age_dependency_ratio IS NOT NULL),
+q AS (
+  SELECT quantile_cont(old_age_dependency_ratio, 0.25) AS q1, quantile_cont(old_age_dependency_ratio, 0.5) AS q2,
+    quantile_cont(old_age_dependency_ratio, 0.75) AS q3 FROM rows
+),
+tagged AS (
+  SELECT rows.*, CAST(CASE WHEN old_age_dependency_ratio <= q1 THEN 1 WHEN old_age_dependency_ratio <= q2 THEN 2
+    WHEN old_age_dependency_ratio <= q3 THEN 3 ELSE 4 END AS INTEGER) AS quartile FROM rows, q
+)
+SELECT quartile, count(*) AS regions, min(old_age_dependency_ratio) AS min_ratio,
+  max(old_age_dependency_ratio) AS max_ratio, avg(shock_magnitude) AS mean_shock, avg(recovery_score) AS mean_recovery
+FROM tagged GROUP BY quartile"""
+)
+
 
 def _t975(dof: str) -> str:
     """Student's t 97.5% point: a table to 30 degrees of freedom, then Cornish-Fisher."""
@@ -696,4 +734,7 @@ ORACLES = {
     "profile_panel_columns": PROFILE_PANEL_COLUMNS_SQL,
     "recovery_trend_fits": RECOVERY_TREND_FITS_SQL,
     "trend_line_points": TREND_LINE_POINTS_SQL,
+    "employment_index": EMPLOYMENT_INDEX_SQL,
+    "recovery_year": RECOVERY_YEAR_SQL,
+    "dependency_quartile_recovery": DEPENDENCY_QUARTILE_RECOVERY_SQL,
 }

@@ -211,3 +211,21 @@ def test_sign_classes_on_scores(spark):
     scores = scores_frame(spark, [("A", 1, 1, 1, 1.0, 1.0, 1.0, 0.0, 0.0), ("B", 1, 1, 1, 1.0, 1.0, 1.0, -1.0, 2.0)])
     got = {r.region: (r.shock_class, r.recovery_class) for r in analysis.score_sign_classes(scores).collect()}
     assert got == {"A": ("gain", "loss"), "B": ("loss", "gain")}
+
+
+def test_recovery_year_and_index(spark):
+    rows = [(y, "Back", e, 1, 1, 1.0, 1.0, 1, 1, 1, 30.0) for y, e in [(2019, 100), (2020, 90), (2021, 95), (2022, 100)]]
+    rows += [(y, "Never", e, 1, 1, 1.0, 1.0, 1, 1, 1, 30.0) for y, e in [(2019, 100), (2020, 90), (2023, 99)]]
+    rows += [(y, "NoBase", 5, 1, 1, 1.0, 1.0, 1, 1, 1, 30.0) for y in (2020, 2021)]
+    panel = spark.createDataFrame(rows, PANEL_SCHEMA)
+    got = {r.region: (r.recovery_year, r.years_to_recover) for r in analysis.recovery_year(panel).collect()}
+    assert got == {"Back": (2022, 2), "Never": (None, None), "NoBase": (None, None)}
+    index = {(r.region, r.year): r.employment_index for r in analysis.employment_index(panel).collect()}
+    assert index[("Back", 2020)] == 90.0 and index[("Never", 2023)] == 99.0 and index[("NoBase", 2021)] is None
+
+
+def test_dependency_quartiles(spark):
+    scores = scores_frame(spark, [(f"R{i}", 1, 1, 1, float(r), 1.0, 1.0, -1.0, float(i)) for i, r in enumerate([10, 20, 30, 40, 50])]
+                          + [("N", 1, 1, 1, None, 1.0, 1.0, 0.0, 0.0)])
+    got = {r.quartile: (r.regions, r.min_ratio, r.max_ratio) for r in analysis.dependency_quartile_recovery(scores).collect()}
+    assert got == {1: (2, 10.0, 20.0), 2: (1, 30.0, 30.0), 3: (1, 40.0, 40.0), 4: (1, 50.0, 50.0)}

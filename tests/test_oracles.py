@@ -51,6 +51,9 @@ JOBS = {
     "profile_panel_columns": jobs.profile_panel_columns,
     "recovery_trend_fits": jobs.recovery_trend_fits,
     "trend_line_points": jobs.trend_line_points,
+    "employment_index": jobs.employment_index,
+    "recovery_year": jobs.recovery_year,
+    "dependency_quartile_recovery": jobs.dependency_quartile_recovery,
 }
 
 
