@@ -174,33 +174,40 @@ def _design(t: np.ndarray, cps: np.ndarray) -> np.ndarray:
     return np.column_stack([t, np.ones_like(t), hinge])
 
 
-def fit_changepoint_trend(t: np.ndarray, y: np.ndarray, iterations: int = 30, tol: float = 1e-6) -> dict:
+def fit_changepoint_trend(
+    t: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, iterations: int = 30, tol: float = 1e-6
+) -> dict:
     """Posterior mode of the piecewise-linear trend on scaled time and values.
 
-    ``t`` is sorted time scaled to [0, 1]; ``y`` the scaled values. The L1
-    (Laplace) penalty on slope changes is handled by majorise-minimise: each
-    step solves a small ridge system whose weights come from the previous
-    changes. The noise scale is updated in closed form between steps and
-    kept above a floor, so an exact line does not divide by zero.
+    ``t`` is sorted time scaled to [0, 1], ``y`` the scaled values and ``w``
+    how many times each (t, y) pair occurs; a weighted fit equals the fit of
+    the rows repeated. Changepoints sit at evenly spaced positions of the
+    first 80% of the (repeated) rows. The L1 (Laplace) penalty on slope
+    changes is handled by majorise-minimise: each step solves a small ridge
+    system whose weights come from the previous changes. The noise scale is
+    updated in closed form between steps and kept above a floor, so an
+    exact line does not divide by zero.
     """
-    n = t.size
+    w = np.ones_like(t) if w is None else np.asarray(w, dtype=float)
+    n = float(w.sum())
     hist = int(np.floor(n * CHANGEPOINT_RANGE))
     n_cp = min(MAX_CHANGEPOINTS, hist - 1)
     if n_cp > 0:
-        idx = np.linspace(0, hist - 1, n_cp + 1).round().astype(int)[1:]
-        cps = t[idx]
+        positions = np.linspace(0, hist - 1, n_cp + 1).round()[1:]
+        cps = t[np.searchsorted(np.cumsum(w), positions, side="right")]
     else:
         cps = np.zeros(0)
     a = _design(t, cps)
-    ata, aty = a.T @ a, a.T @ y
+    aw = a * w[:, None]
+    ata, aty = a.T @ aw, aw.T @ y
     # Start from a nearly unpenalised fit, where the noise estimate is small
     # and every changepoint is free; the majorise-minimise steps then shrink
     # the changes the data do not support. (A zero start would be a fixed
     # point of the L1 majoriser.)
     theta = np.linalg.solve(ata + np.eye(a.shape[1]) * 1e-6, aty)
-    sigma2 = max(float(np.mean((y - a @ theta) ** 2)), 1e-8)
+    sigma2 = max(float(np.sum(w * (y - a @ theta) ** 2)) / n, 1e-8)
     s0 = NOISE_PRIOR_SD**2
-    yty = float(y @ y)
+    yty = float(np.sum(w * y * y))
     diag = np.arange(a.shape[1])
     system = ata.copy()
     for _ in range(iterations):
@@ -281,17 +288,21 @@ def _normal_quantile(p: float) -> float:
 
 
 def forecast_group(pdf: pd.DataFrame, key: str, periods: int, level: float) -> pd.DataFrame:
-    """Fit one entity's changepoint trend and predict its calendar rows.
+    """Fit one entity's changepoint trend and predict each of its years.
 
-    Historical rows get the fitted trend with bounds of the observation
-    noise, whose quantiles are known exactly; future rows get simulated
+    ``pdf`` holds one entity's distinct ``(year, y)`` pairs with their count
+    ``w``; a null ``y`` marks a year to predict without an observation. The
+    result has one row per distinct year plus ``periods`` future years.
+    Historical years get the fitted trend with bounds of the observation
+    noise, whose quantiles are known exactly; future years get simulated
     bounds that add possible slope changes to the noise.
     """
     years_all = pdf["year"].to_numpy(dtype=np.int64)
     values = pdf["y"].to_numpy(dtype=float)
+    counts = pdf["w"].to_numpy(dtype=float)
     keep = ~np.isnan(values)
     entity = pdf[key].iloc[0]
-    if keep.sum() < 2:
+    if counts[keep].sum() < 2:
         return pd.DataFrame(
             {
                 key: pdf[key].iloc[:0].reset_index(drop=True),
@@ -299,20 +310,20 @@ def forecast_group(pdf: pd.DataFrame, key: str, periods: int, level: float) -> p
                 **{c: pd.Series([], dtype="float64") for c in ("yhat", "yhat_lower", "yhat_upper")},
             }
         )
-    obs_years, y = years_all[keep], values[keep]
+    obs_years, y, w = years_all[keep], values[keep], counts[keep]
     order = np.lexsort((y, obs_years))
-    obs_years, y = obs_years[order], y[order]
-    years_hist = np.sort(years_all, kind="mergesort")
+    obs_years, y, w = obs_years[order], y[order], w[order]
+    years_hist = np.unique(years_all)
     last = int(years_hist[-1])
     future = np.arange(last + 1, last + periods + 1)
     years = np.concatenate([years_hist, future])
     obs_days = _year_days(obs_years)
     start, span = obs_days[0], obs_days[-1] - obs_days[0]
     if span <= 0:
-        flat = np.full(years.size, float(np.mean(y)))
+        flat = np.full(years.size, float(np.sum(w * y) / np.sum(w)))
         return pd.DataFrame({key: entity, "year": years, "yhat": flat, "yhat_lower": flat, "yhat_upper": flat})
     y_scale = float(np.max(np.abs(y))) or 1.0
-    fit = fit_changepoint_trend((obs_days - start) / span, y / y_scale)
+    fit = fit_changepoint_trend((obs_days - start) / span, y / y_scale, w)
     t_hist = (_year_days(years_hist) - start) / span
     t_future = (_year_days(future) - start) / span
     hist = _trend(t_hist, fit)
@@ -334,13 +345,20 @@ def forecast_changepoint(
 ) -> DataFrame:
     """Changepoint-trend forecast of every entity in one grouped job.
 
-    Only ``key, year, value`` cross the shuffle and the Arrow boundary; the
-    rounding and the forecast flag run in the JVM afterwards. Entities with
-    fewer than two non-null values give no rows.
+    Repeated observations are counted before the shuffle, so a group holds
+    one entity's distinct ``(year, value)`` pairs, however many copies a key
+    has; the weighted fit equals the fit of the repeated rows. Predictions
+    come back per distinct year and are joined to the calendar in the JVM,
+    where rounding and the forecast flag run too. Entities with fewer than
+    two non-null values give no rows.
     """
     key_type = series.schema[key].dataType.simpleString()
     out_schema = f"{key} {key_type}, year int, yhat double, yhat_lower double, yhat_upper double"
-    slim = series.select(key, F.col("year").cast("int").alias("year"), F.col(value).cast("double").alias("y"))
+    pairs = (
+        series.select(key, F.col("year").cast("int").alias("year"), F.col(value).cast("double").alias("y"))
+        .groupBy(key, "year", "y")
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return forecast_group(pdf, key, periods, level)
@@ -354,8 +372,9 @@ def forecast_changepoint(
     # that adaptive execution would coalesce to.
     spark = series.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    fitted = slim.repartition(tasks, key).groupBy(key).applyInPandas(fit, out_schema)
-    rounded = fitted.select(
+    fitted = pairs.repartition(tasks, key).groupBy(key).applyInPandas(fit, out_schema)
+    calendar = forecast_calendar(series, key, periods).select(key, "year")
+    rounded = calendar.join(fitted, [key, "year"], "inner").select(
         "year",
         key,
         round_to_count("yhat").alias("yhat"),

@@ -86,3 +86,25 @@ def test_calendar_adds_years_after_each_own_last_year(spark):
 def test_linear_forecast_stays_in_the_jvm(spark):
     plan = forecast_linear(series(spark, line_rows()))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_weighted_pairs_equal_repeated_rows():
+    import pandas as pd
+
+    from shockpanel.operators.forecast import forecast_group
+
+    rows = kinked_rows("K") + [("K", 2015, 1100), ("K", 2015, 1100), ("K", 2019, 1290), ("K", 2020, None)]
+    expanded = pd.DataFrame(rows, columns=["region", "year", "y"]).assign(w=1)
+    expanded["y"] = expanded["y"].astype(float)
+    counted = expanded.groupby(["region", "year", "y"], dropna=False, as_index=False).agg(w=("w", "sum"))
+    a = forecast_group(expanded, "region", 3, 0.95)
+    b = forecast_group(counted, "region", 3, 0.95)
+    a = a.groupby("year", as_index=False).first()
+    assert np.allclose(a[["yhat", "yhat_lower", "yhat_upper"]].to_numpy(), b[["yhat", "yhat_lower", "yhat_upper"]].to_numpy())
+
+
+def test_many_copies_of_one_key(spark):
+    rows = line_rows("Hot") * 200 + line_rows("Cold", 50, 2)
+    out = forecast_changepoint(series(spark, rows, 4))
+    assert out.where("region = 'Hot'").count() == 200 * 13 + 3
+    assert out.where("region = 'Cold'").count() == 16
