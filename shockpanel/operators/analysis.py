@@ -69,34 +69,29 @@ def panel_value_bounds(panel: DataFrame) -> DataFrame:
 def profile_columns(panel: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each column.
 
-    Moments come from one partial aggregation; quartiles are exact order
-    statistics from :func:`exact_quantiles`.
+    Quartiles are exact order statistics from :func:`exact_quantiles`; the
+    moments are aggregated from the same sorted, checkpointed rows.
     """
     columns = columns or PROFILE_COLUMNS
     long = unpivot_values(panel, columns).where(F.col("value").isNotNull())
-    moments = long.groupBy("column").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    stats = exact_quantiles(
+        long,
+        "column",
+        "value",
+        {"q25": 0.25, "median": 0.5, "q75": 0.75},
+        extra={"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max},
     )
-    quartiles = exact_quantiles(long, "column", "value", {"q25": 0.25, "median": 0.5, "q75": 0.75})
     names = panel.sparkSession.createDataFrame([(c,) for c in columns], "column string")
-    return (
-        names.join(moments, "column", "left")
-        .join(quartiles, "column", "left")
-        .select(
-            "column",
-            F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-            F.col("mean").cast("double").alias("mean"),
-            F.col("stddev").cast("double").alias("stddev"),
-            F.col("min").cast("double").alias("min"),
-            "q25",
-            "median",
-            "q75",
-            F.col("max").cast("double").alias("max"),
-        )
+    return names.join(stats, "column", "left").select(
+        "column",
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        F.col("mean").cast("double").alias("mean"),
+        F.col("stddev").cast("double").alias("stddev"),
+        F.col("min").cast("double").alias("min"),
+        "q25",
+        "median",
+        "q75",
+        F.col("max").cast("double").alias("max"),
     )
 
 

@@ -77,6 +77,7 @@ def exact_quantiles(
     group_col: str,
     value_col: str,
     probs: dict[str, float],
+    extra: dict[str, object] | None = None,
 ) -> DataFrame:
     """Exact quantiles per group by linear interpolation between order statistics.
 
@@ -86,12 +87,18 @@ def exact_quantiles(
     two order statistics per quantile are looked up after one distributed
     sort; no group is ever gathered into one task. Output: ``group_col`` plus
     one double column per name in ``probs``; groups without values are absent.
+    ``extra`` maps output names to functions of the value column returning
+    further aggregates (count, mean, ...), computed from the same sorted,
+    checkpointed rows so the input is not evaluated twice.
     """
     values = long_df.select(F.col(group_col), F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull()
     )
     positioned = with_position(values, [F.col(group_col).asc(), F.col("_v").asc()], "_pos")
-    groups = positioned.groupBy(group_col).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    extra_aggs = [fn(F.col("_v")).alias(name) for name, fn in (extra or {}).items()]
+    groups = positioned.groupBy(group_col).agg(
+        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"), *extra_aggs
+    )
     targets = groups.select(
         group_col,
         "_start",
@@ -122,6 +129,9 @@ def exact_quantiles(
             + (F.col("_h") - F.col("_lo")) * (F.coalesce(F.col("_vhi"), F.col("_vlo")) - F.col("_vlo"))
         ).alias("_value"),
     )
-    return interpolated.groupBy(group_col).agg(
+    quantiles = interpolated.groupBy(group_col).agg(
         *(F.max(F.when(F.col("_q") == name, F.col("_value"))).alias(name) for name in probs)
     )
+    if not extra:
+        return quantiles
+    return quantiles.join(groups.select(group_col, *extra), group_col)
