@@ -15,6 +15,7 @@ from ..functions import exact_percent, sign_class
 from .common import attach_one_row, unpivot_values
 from .panel import KEYS, VALUE_COLUMNS
 from .ranking import exact_quantiles, rank_by, with_position
+from .relational import bottom_k, top_k
 
 PREDICTORS = ["old_age_dependency_ratio", "manufacturing_share", "healthcare_share"]
 PROFILE_COLUMNS = [
@@ -132,27 +133,16 @@ def _reverse_cohort_order() -> list[Column]:
     ]
 
 
-def _numbered(limited: DataFrame, order: list[Column]) -> DataFrame:
-    """Number the rows of a small, limited result 1..k in ``order``."""
-    return with_position(limited, order, "_position")
-
-
 def top_by_share(scores: DataFrame, k: int = 3) -> DataFrame:
     """The first ``k`` scored rows by manufacturing share (a top-k report)."""
     cols = ["region", "manufacturing_share", "recovery_score"]
-    top = scores.select(*cols).orderBy(*_cohort_order()).limit(k)
-    return _numbered(top, _cohort_order()).select(F.col("_position").alias("rank"), *cols)
+    return top_k(scores.select(*cols), _cohort_order(), k)
 
 
 def bottom_by_share(scores: DataFrame, k: int = 3) -> DataFrame:
     """The last ``k`` rows of the same order, ranked by position in the whole order."""
     cols = ["region", "manufacturing_share", "recovery_score"]
-    bottom = scores.select(*cols).orderBy(*_reverse_cohort_order()).limit(k)
-    total = scores.agg(F.count(F.lit(1)).alias("_total"))
-    numbered = _numbered(bottom, _reverse_cohort_order())
-    return attach_one_row(numbered, total).select(
-        (F.col("_total") - F.col("_position") + 1).cast("int").alias("rank"), *cols
-    )
+    return bottom_k(scores.select(*cols), _cohort_order(), _reverse_cohort_order(), k)
 
 
 def score_sign_classes(scores: DataFrame) -> DataFrame:
