@@ -57,7 +57,7 @@ JOBS = {
 }
 
 
-def test_every_reference_query_has_a_job():
+def test_every_sql_oracle_has_a_job():
     assert set(ORACLES) == set(JOBS)
 
 
