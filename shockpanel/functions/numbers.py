@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 # Counts are cast to this type before exact division: 19 integer digits hold
 # any 64-bit count and leave room for 15 fractional digits in the quotient.
 COUNT_DECIMAL = "decimal(19,0)"
-# Two-decimal percentages as exact decimals; wide enough for any mean.
-PERCENT_DECIMAL = "decimal(20,2)"
 
 
 def _col(c: Column | str) -> Column:
@@ -80,11 +78,16 @@ def exact_percent(numerator: Column | str, denominator: Column | str) -> Column:
 def exact_mean_2dp(values: Column | str) -> Column:
     """Aggregate: exact mean of two-decimal values, rounded to 2 decimals.
 
-    Nulls are skipped; the result is null when there is no value. The sum is
-    kept in decimals, so the mean does not pick up binary rounding error.
+    Halves round away from zero; nulls are skipped and the result is null
+    when there is no value. The values are summed as whole hundredths and
+    the rounded quotient is taken in integer arithmetic, so the result is
+    exact however many rows (repeats included) a group holds.
     """
-    v = _col(values).cast(PERCENT_DECIMAL)
-    return F.round(F.try_divide(F.sum(v), F.count(v).cast(COUNT_DECIMAL)), 2).cast("double")
+    hundredths = F.round(_col(values) * F.lit(100)).cast("long")
+    total, n = F.sum(hundredths), F.count(hundredths)
+    # Halves away from zero: (2|S| + n) div (2n), with the sign of S.
+    magnitude = F.call_function("div", F.lit(2) * F.abs(total) + n, F.lit(2) * n)
+    return F.when(n > 0, (F.signum(total) * magnitude) / F.lit(100.0)).cast("double")
 
 
 def rint_2dp(value: Column | str) -> Column:

@@ -119,3 +119,11 @@ def test_expressions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("A <B>", "SECTION C", 1.5)], "a string, s string, n double")
     plan = df.select(region_name("a"), sector_class("s"), to_persons("n"), F.lit(1))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_exact_mean_2dp_is_exact_for_very_many_repeats(spark):
+    # 20000 rows of 0.01 and 19999 of 0.02: the mean is 0.0149996..., so 0.01.
+    df = spark.range(39999).select(F.when(F.col("id") < 20000, 0.01).otherwise(0.02).alias("v"))
+    assert df.agg(exact_mean_2dp("v").alias("m")).first()["m"] == 0.01
+    tie = spark.range(40000).select(F.when(F.col("id") < 20000, -0.01).otherwise(-0.02).alias("v"))
+    assert tie.agg(exact_mean_2dp("v").alias("m")).first()["m"] == -0.02
