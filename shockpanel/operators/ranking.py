@@ -18,12 +18,17 @@ _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the cluster's ``spark.checkpoint.dir`` when no directory is set yet."""
+    """Use the cluster's ``spark.checkpoint.dir`` when no directory is set yet.
+
+    When the session names none, checkpoints go below the warehouse
+    directory, which is shared storage on a cluster.
+    """
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
+        if not configured:
+            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(configured)
 
 
 def materialize(df: DataFrame) -> DataFrame:
