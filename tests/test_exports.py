@@ -78,3 +78,38 @@ def test_sample_csv_round_trip(spark, tmp_root):
         ("total", None, None, None, None),
     ], key=repr)
     assert store.read("raw_total_employment").count() == 3
+
+
+def _sample_exports(folder, null_total=False):
+    """Export files of the two-region sample; optionally blank the 2019 totals."""
+    from samples import raw_rows
+
+    total, sector, age = raw_rows()
+
+    def number(value):
+        return "" if value is None else repr(value)
+
+    totals = [
+        f"{r[0]},{r[1]},{r[2]},{r[3]},{'' if null_total and r[1] == '2019' else number(r[4])},,"
+        for r in total
+    ]
+    write_export(folder, "total", "t.csv", totals)
+    write_export(folder, "sector", "s.csv", [f"{r[0]},{r[1]},{r[2]},{r[3]},{r[4]},{number(r[5])},," for r in sector])
+    write_export(folder, "age", "a.csv", [f"{r[0]},{r[1]},{r[2]},{r[3]},{number(r[4])},," for r in age])
+    return folder
+
+
+def test_refresh_forecasts_only_when_every_check_passes(spark, tmp_root):
+    from shockpanel.plans.ingest import monthly_refresh
+
+    good = TableStore(spark, os.path.join(tmp_root, "good"))
+    checks = monthly_refresh(spark, _sample_exports(os.path.join(tmp_root, "in-good")), good).collect()
+    assert len(checks) == 7 and all(r.passed for r in checks)
+    assert good.read("model_output").where("is_forecast").count() == 6
+
+    bad = TableStore(spark, os.path.join(tmp_root, "bad"))
+    checks = {r["check"]: r for r in monthly_refresh(spark, _sample_exports(os.path.join(tmp_root, "in-bad"), True), bad).collect()}
+    assert checks["not_null:transformed_labour.total_employed"].violations == 2
+    assert not checks["not_null:transformed_labour.total_employed"].passed
+    assert bad.read("transformed_labour").count() == 26
+    assert not os.path.exists(bad.path("model_output"))
