@@ -303,6 +303,28 @@ def compare_panel_paths(sql_panel: DataFrame, legacy: DataFrame) -> DataFrame:
     )
 
 
+def compare_rule_panels(both: DataFrame) -> DataFrame:
+    """:func:`compare_panel_paths` over the two-rule panel in a single aggregation.
+
+    ``both`` is :func:`shockpanel.operators.panel.build_panel_both_rules`.
+    Its rows are unpivoted once and grouped per ``(year, region, column)``,
+    counting each rule's rows and taking each rule's value, so the two-rule
+    panel is computed once and never joined with itself.
+    """
+    long = unpivot_values(both, VALUE_COLUMNS, ["rule", *KEYS])
+    sql, legacy = F.col("rule") == "scheduled", F.col("rule") == "legacy"
+    cells = long.groupBy(*KEYS, "column").agg(
+        F.count_if(sql).alias("_n_sql"),
+        F.count_if(legacy).alias("_n_legacy"),
+        F.max(F.when(sql, F.col("value"))).alias("sql_value"),
+        F.max(F.when(legacy, F.col("value"))).alias("legacy_value"),
+    )
+    single = (F.col("_n_sql") == 1) & (F.col("_n_legacy") == 1)
+    return cells.where(single & ~F.col("sql_value").eqNullSafe(F.col("legacy_value"))).select(
+        "year", "region", "column", "sql_value", "legacy_value"
+    )
+
+
 def tie_rank(df: DataFrame, score: str, rank_col: str) -> DataFrame:
     """Rank rows by ``score`` descending: 1 plus the rows with a strictly greater score.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analysis, audit, forecast, lookups, quality, staging
-from ..operators.panel import build_panel, join_panel, legacy_panel, period_snapshot
+from ..operators.panel import build_panel, build_panel_both_rules, join_panel, legacy_panel, period_snapshot
 from ..operators.scores import rebound_scores, recovery_scores
 from ..sources.exports import validate_export_files
 from ..sources.raw import read_raw_tables, read_table
@@ -164,8 +164,7 @@ def national_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_panel_paths(spark: SparkSession, folder: str) -> DataFrame:
-    raw = read_raw_tables(spark, folder)
-    return analysis.compare_panel_paths(build_panel(raw), legacy_panel(raw))
+    return analysis.compare_rule_panels(build_panel_both_rules(read_raw_tables(spark, folder)))
 
 
 def compare_score_paths(spark: SparkSession, folder: str) -> DataFrame:

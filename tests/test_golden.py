@@ -74,3 +74,18 @@ def test_notebook_scores(raw):
         "Burgenland": (136600, 136600, 141100, 33.35, 13.54, 9.66, 0.0, 3.29),
         "Carinthia": (264900, 255700, 264700, 32.80, 16.04, 11.33, -3.47, 3.40),
     }
+
+
+def test_both_rules_from_one_scan_equal_each_panel(spark, data_dir):
+    import os
+
+    from shockpanel.operators.panel import build_panel_both_rules
+    from shockpanel.sources.raw import read_raw_tables
+
+    raw = read_raw_tables(spark, os.path.join(data_dir, "odd"))
+    both = build_panel_both_rules(raw)
+    for rule, single in (("scheduled", build_panel(raw)), ("legacy", legacy_panel(raw))):
+        got = sorted(map(repr, both.where(f"rule = '{rule}'").drop("rule").collect()))
+        assert got == sorted(map(repr, single.collect())), rule
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 3
