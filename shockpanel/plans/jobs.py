@@ -12,10 +12,12 @@ the three raw tables, ``area_register`` and ``export_files``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import analysis, audit, forecast, lookups, quality, staging
 from ..operators.panel import build_panel, build_panel_both_rules, join_panel, legacy_panel, period_snapshot
-from ..operators.scores import rebound_scores, recovery_scores
+from ..operators.ranking import materialize
+from ..operators.scores import DEFAULT_MILESTONES, rebound_scores, recovery_scores
 from ..sources.exports import validate_export_files
 from ..sources.raw import read_raw_tables, read_table
 from ..sources.tables import TableStore
@@ -35,9 +37,19 @@ def panel_of(spark: SparkSession, folder: str) -> DataFrame:
     return build_panel(read_raw_tables(spark, folder))
 
 
+def milestone_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel rows of the milestone years, computed once and checkpointed.
+
+    The year filter reaches the raw scans, so only milestone years are read;
+    the checkpoint lets the three milestone snapshots share one computation
+    instead of each re-reading the raw tables.
+    """
+    return materialize(panel_of(spark, folder).where(F.col("year").isin(list(DEFAULT_MILESTONES))))
+
+
 def rebound_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The notebook scores of a folder's raw tables, as a lazy plan."""
-    return rebound_scores(panel_of(spark, folder))
+    """The notebook scores of a folder's raw tables."""
+    return rebound_scores(milestone_panel(spark, folder))
 
 
 # Staging and the panel -------------------------------------------------------
@@ -146,9 +158,9 @@ def trend_line_points(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.trend_line_points(rebound_of(spark, folder))
 
 
-def median_split(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
-    panel = panel_of(spark, folder)
-    return analysis.median_split(rebound_scores(panel), panel, year)
+def median_split(spark: SparkSession, folder: str) -> DataFrame:
+    panel = milestone_panel(spark, folder)
+    return analysis.median_split(rebound_scores(panel), panel, DEFAULT_MILESTONES[0])
 
 
 def cohort_contrast(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -168,7 +180,7 @@ def compare_panel_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_score_paths(spark: SparkSession, folder: str) -> DataFrame:
-    panel = panel_of(spark, folder)
+    panel = materialize(panel_of(spark, folder))
     return analysis.compare_score_paths(recovery_scores(panel), rebound_scores(panel))
 
 
