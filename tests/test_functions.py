@@ -127,3 +127,32 @@ def test_exact_mean_2dp_is_exact_for_very_many_repeats(spark):
     assert df.agg(exact_mean_2dp("v").alias("m")).first()["m"] == 0.01
     tie = spark.range(40000).select(F.when(F.col("id") < 20000, -0.01).otherwise(-0.02).alias("v"))
     assert tie.agg(exact_mean_2dp("v").alias("m")).first()["m"] == -0.02
+
+
+def test_exact_percent_against_rational_arithmetic(spark):
+    import random
+    from fractions import Fraction
+
+    rnd = random.Random(3)
+    pairs = [(rnd.randrange(-10**7, 10**7), rnd.randrange(1, 10**7)) for _ in range(3000)]
+    pairs += [(1, 800), (3, 800), (201, 20000), (-201, 20000), (5, 40000), (10**15, 3), (7, 10**12)]
+    got = values(spark, pairs, "n long, d long", exact_percent("n", "d"))
+
+    def half_away(n, d):
+        q = Fraction(100 * n, d) * 100
+        k = int(abs(q) + Fraction(1, 2))
+        return (k if q >= 0 else -k) / 100
+
+    assert got == [half_away(n, d) for n, d in pairs]
+
+
+def test_binary_percent_matches_numpy(spark):
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(4)
+    pairs = [(rnd.randrange(0, 10**6), rnd.randrange(1, 10**6)) for _ in range(2000)]
+    got = values(spark, pairs, "n long, d long", binary_percent("n", "d"))
+    want = [float(np.round(n / d * 100, 2)) for n, d in pairs]
+    assert got == want
