@@ -113,3 +113,12 @@ def test_refresh_forecasts_only_when_every_check_passes(spark, tmp_root):
     assert not checks["not_null:transformed_labour.total_employed"].passed
     assert bad.read("transformed_labour").count() == 26
     assert not os.path.exists(bad.path("model_output"))
+
+
+def test_listing_reader_equals_folder_reader(spark, tmp_root):
+    from shockpanel.sources.exports import read_export_listing
+
+    folder = build(os.path.join(tmp_root, "in"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    listing = read_export_listing(files.withColumn("path", files["path"].substr(len("file:" + folder) + 2, 1000)))
+    assert sorted(map(repr, listing.collect())) == sorted(map(repr, read_export_folder(spark, folder).collect()))
