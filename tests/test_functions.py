@@ -156,3 +156,21 @@ def test_binary_percent_matches_numpy(spark):
     got = values(spark, pairs, "n long, d long", binary_percent("n", "d"))
     want = [float(np.round(n / d * 100, 2)) for n, d in pairs]
     assert got == want
+
+
+def test_label_parsing_matches_python_string_rules(spark):
+    import random
+
+    rnd = random.Random(9)
+    alphabet = [" ", "\t", "\xa0", "<", ">", "a", "Ö", "\x96", "\x1c", "\x85", "\u3000", "\u200b", "Z", "1"]
+    labels = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 12))) for _ in range(600)]
+    rows = [(s,) for s in labels]
+    got = spark.createDataFrame(rows, "a string").select(
+        region_name("a").alias("r"), region_name("a", "legacy").alias("l"), area_code("a").alias("c")
+    ).collect()
+
+    def code(s):
+        return s.split("<", 1)[1].split(">", 1)[0] if "<" in s else None
+
+    want = [(s.split("<", 1)[0].strip(" "), s.split("<", 1)[0].strip(), code(s)) for s in labels]
+    assert [tuple(r) for r in got] == want
