@@ -174,3 +174,25 @@ def test_label_parsing_matches_python_string_rules(spark):
 
     want = [(s.split("<", 1)[0].strip(" "), s.split("<", 1)[0].strip(), code(s)) for s in labels]
     assert [tuple(r) for r in got] == want
+
+
+def test_sector_and_age_rules_match_python_string_rules(spark):
+    import random
+
+    rnd = random.Random(12)
+    pieces = ["manufactur", "MANUFACTURING", "health", "Health", "ing", " ", "\x96", "ß", "ı", "section ", "x", "65", "under 15"]
+    labels = ["".join(rnd.choice(pieces) for _ in range(rnd.randrange(0, 4))) for _ in range(400)] + [None]
+    got = spark.createDataFrame([(s,) for s in labels], "s string").select(
+        sector_class("s").alias("a"), sector_class("s", "legacy").alias("b"), age_bucket("s", "legacy").alias("c")
+    ).collect()
+
+    def sector(s, keyword):
+        up = (s or "").upper()
+        return "manufacturing" if keyword in up else "healthcare" if "HEALTH" in up else "other"
+
+    def age(s):
+        low = (s or "").lower()
+        return "under_15" if "under 15" in low else "over_65" if "65" in low else "working_age"
+
+    want = [(sector(s, "MANUFACTUR"), sector(s, "MANUFACTURING"), age(s)) for s in labels]
+    assert [tuple(r) for r in got] == want
