@@ -5,13 +5,52 @@ Every function takes ``(spark, folder)`` and reads ``<folder>/<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shockpanel.sources.raw import read_table
 
-from . import neardup
+from . import bytepair, language, licenses, mixing, neardup, secrets
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share 85 of 100 three-word shingles."""
     return neardup.near_duplicates(read_table(spark, folder, "documents"), width=3, threshold=0.85)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat documents so that no source dominates, and shuffle them."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document, decode the ids again, and give digests of both.
+
+    ``vocabulary`` is a file of token ranks; by default the multilingual one in ``TOKENIZER_DIR``.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks = bytepair.read_ranks(path)
+    encoded = read_table(spark, folder, "documents").select("doc_id", bytepair.encode(F.col("text"), ranks).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bytepair.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with filters learned from four fifths of the labels."""
+    return language.identify_languages(read_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document's secrets."""
+    return secrets.scan_secrets(read_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document's licence statements."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
