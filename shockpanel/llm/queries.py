@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shockpanel.sources.raw import read_table
 
-from . import bytepair, language, licenses, mixing, neardup, secrets
+from . import bytepair, language, licenses, lines, mixing, neardup, neighbours, secrets, vectors
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +54,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """List every document's licence statements."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest vectors for every twentieth vector."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group vectors of one label with a cosine similarity of 0.93 or more."""
+    return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one of every group of similar lines across all documents."""
+    return lines.drop_repeated_lines(read_table(spark, folder, "documents"))
