@@ -66,7 +66,7 @@ def with_position(df: DataFrame, order: list[Column], position_col: str = "posit
     return (
         ids.withColumn("_part", part)
         .join(F.broadcast(offsets), "_part")
-        .withColumn(position_col, (F.col("_offset") + local + 1).cast("int"))
+        .withColumn(position_col, (F.col("_offset") + local + 1).cast("long"))
         .drop("_part", "_offset", "_row_id")
     )
 
@@ -74,7 +74,7 @@ def with_position(df: DataFrame, order: list[Column], position_col: str = "posit
 def rank_by(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Prepend a 1-based ``rank`` column: the global position in ``order``."""
     ranked = with_position(df, order, rank_col)
-    return ranked.select(rank_col, *df.columns)
+    return ranked.select(F.col(rank_col).cast("int").alias(rank_col), *df.columns)
 
 
 def exact_quantiles(
