@@ -77,14 +77,18 @@ def _pairs_to_centres(shared: DataFrame) -> DataFrame:
     return shared.join(centres, "value").where("doc != b").select(F.col("doc").alias("a"), "b").distinct()
 
 
-def _compare(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, k: int, least: float) -> DataFrame:
-    """Exact set sizes ``a, b, shared, united`` of the pairs whose estimate is at least ``least``."""
+def _likely(pairs: DataFrame, classes: DataFrame, k: int, least: float) -> DataFrame:
+    """The pairs whose similarity, estimated from the sketch of their union, is at least ``least``."""
     sketches = classes.select("rep", "sketch")
     both = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, k)
     common = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), F.col("u"))
-    likely = both.withColumn("u", union).where(F.size(common) >= F.size("u") * least).select("a", "b")
-    rows = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.withColumn("u", union).where(F.size(common) >= F.size("u") * least).select("a", "b")
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The pairs with the exact sizes of what their sets share and of their union."""
+    rows = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return rows.select("a", "b", "text_a", "text_b").mapInArrow(
         _comparer(width), "a long, b long, shared long, united long"
     )
@@ -127,16 +131,19 @@ def near_duplicates(
     classes = stored(known.groupBy("mark").agg(F.min(F.struct("doc_id", "sketch")).alias("r")).select(
         "mark", F.col("r.doc_id").alias("rep"), "r.sketch"), "classes")
     one_each = classes.dropDuplicates(["rep"])
-    texts = docs.where("doc_id is not null").join(one_each.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     similar = F.col("shared") * share.denominator >= F.col("united") * share.numerator
 
-    tested = stored(_compare(_pairs_to_centres(_shared_values(one_each)), one_each, texts, width, k, least), "compared")
+    likely = stored(_likely(_pairs_to_centres(_shared_values(one_each)), one_each, k, least), "likely-pairs")
+    # Later comparisons pair the same documents anew, so whole texts are shuffled once, here.
+    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+    texts = stored(docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text")), "compared-texts")
+    tested = stored(_compare(likely, texts, width), "compared")
     links = tested.where(similar).select("a", "b")
     for _ in range(steps):
         order = F.struct(F.col("shared") / F.col("united"), -F.col("a"))
         nearest = tested.groupBy("b").agg(F.max_by("a", order).alias("c"))
         missed = tested.where(~similar).join(nearest, "b").where("a != c").select("a", F.col("c").alias("b")).distinct()
-        tested = stored(_compare(missed, one_each, texts, width, k, least), "compared")
+        tested = stored(_compare(_likely(missed, one_each, k, least), texts, width), "compared")
         links = links.union(tested.where(similar).select("a", "b"))
 
     same_set = known.join(classes.select("mark", "rep"), "mark").where("doc_id != rep").select("doc_id", "rep")
