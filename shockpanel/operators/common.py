@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    An equi-join on a constant key against the broadcast one-row side: no
-    shuffle of ``df`` and no cartesian product.
+    The one row is broadcast, so ``df`` is not shuffled. Spark may plan this as
+    a nested-loop join; with one row on one side it costs one pass over ``df``.
     """
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
 

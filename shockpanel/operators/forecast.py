@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from ..functions import round_to_count, year_start
 from .common import attach_one_row
+from .ranking import materialize
 
 # Two-sided 95% quantiles of Student's t (the 97.5% point) for 1 to 30
 # degrees of freedom; larger counts use the Cornish-Fisher expansion below.
@@ -65,13 +66,18 @@ def t975(dof: Column) -> Column:
 def forecast_calendar(series: DataFrame, key: str = "region", periods: int = 3) -> DataFrame:
     """History rows of each entity plus ``periods`` years after its own last year.
 
-    Columns: ``key, year, ds, is_history``. Gaps are not filled.
+    Columns: ``key, year, ds, is_history``. Gaps are not filled, rows without a
+    year are left out, and ``periods=0`` gives the history alone.
     """
+    if periods < 0:
+        raise ValueError(f"periods must not be negative: {periods}")
+    series = series.where("year is not null")
     history = series.select(key, "year", F.lit(True).alias("is_history"))
     future = (
         series.groupBy(key)
         .agg(F.max("year").alias("_last"))
-        .select(key, F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + periods)).alias("year"))
+        .select(key, F.explode(F.sequence(F.col("_last"), F.col("_last") + periods)).alias("year"), "_last")
+        .where(F.col("year") > F.col("_last"))
         .select(key, "year", F.lit(False).alias("is_history"))
     )
     both = history.unionByName(future)
@@ -86,12 +92,17 @@ def _flag_forecast(df: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def _dated(series: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows with a year, stored once, as a forecast reads them several times."""
+    return materialize(series.select(key, "year", value).where("year is not null"))
+
+
 def forecast_linear(
     series: DataFrame, key: str = "region", value: str = "total_employed", periods: int = 3
 ) -> DataFrame:
     """Straight-line forecast with a 95% prediction interval, per entity.
 
-    Fitted over the non-null values; an entity needs two of them in two
+    Fitted over the non-null values of rows with a year; an entity needs two of them in two
     distinct years. The interval is ``yhat +- t * s * sqrt(1 + 1/n + (x -
     xbar)^2 / Sxx)`` with ``n - 2`` degrees of freedom; with only two points
     there is no residual freedom and the bounds equal ``yhat``.
@@ -103,6 +114,7 @@ def forecast_linear(
     way on every engine.
     """
     integral = isinstance(series.schema[value].dataType, T.IntegralType)
+    series = _dated(series, key, value)
     obs = series.where(F.col(value).isNotNull()).select(
         key, F.col("year").cast("long").alias("_x"), F.col(value).alias("_v"), F.col(value).cast("double").alias("_y")
     )
@@ -142,9 +154,13 @@ def forecast_linear(
     if integral:
         x_d = F.col("year").cast(exact)
         numerator = (F.col("_sv") * F.col("_det") + F.col("_slope_num") * (n_d * x_d - F.col("_sx"))).cast(exact)
-        exact_yhat = numerator / (n_d * F.col("_det")).cast(exact)
-        yhat_count = F.bround(exact_yhat, 0).cast("long")
-        yhat = exact_yhat.cast("double")
+        denominator = (n_d * F.col("_det")).cast(exact)
+        rest = F.pmod(numerator, denominator)
+        whole = ((numerator - rest) / denominator).cast(exact)
+        twice = (rest * 2).cast(exact)
+        up = (twice > denominator) | ((twice == denominator) & (whole % 2 != 0))
+        yhat_count = (whole + F.when(up, 1).otherwise(0)).cast("long")
+        yhat = whole.cast("double") + rest.cast("double") / denominator.cast("double")
     else:
         yhat = F.col("_ybar") + F.col("_b") * dx
         yhat_count = round_to_count(yhat)
@@ -164,7 +180,8 @@ SLOPE_PRIOR_SD = 5.0
 CHANGE_PRIOR_SCALE = 0.05
 NOISE_PRIOR_SD = 0.5
 CHANGEPOINT_RANGE = 0.8
-MAX_CHANGEPOINTS = 25
+MAX_CHANGEPOINTS = 25  # the published model's default
+MAX_ITERATIONS = 100_000  # far above what a fit needs; reaching it is an error
 SAMPLES = 1000
 
 
@@ -175,7 +192,12 @@ def _design(t: np.ndarray, cps: np.ndarray) -> np.ndarray:
 
 
 def fit_changepoint_trend(
-    t: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, iterations: int = 30, tol: float = 1e-6
+    t: np.ndarray,
+    y: np.ndarray,
+    w: np.ndarray | None = None,
+    iterations: int = MAX_ITERATIONS,
+    tol: float = 1e-7,
+    changepoints: int = MAX_CHANGEPOINTS,
 ) -> dict:
     """Posterior mode of the piecewise-linear trend on scaled time and values.
 
@@ -186,12 +208,14 @@ def fit_changepoint_trend(
     changes is handled by majorise-minimise: each step solves a small ridge
     system whose weights come from the previous changes. The noise scale is
     updated in closed form between steps and kept above a floor, so an
-    exact line does not divide by zero.
+    exact line does not divide by zero. Steps go on until no coefficient moves
+    by more than ``tol``; a fit that has not settled after ``iterations`` steps
+    raises an error.
     """
     w = np.ones_like(t) if w is None else np.asarray(w, dtype=float)
     n = float(w.sum())
     hist = int(np.floor(n * CHANGEPOINT_RANGE))
-    n_cp = min(MAX_CHANGEPOINTS, hist - 1)
+    n_cp = min(changepoints, hist - 1)
     if n_cp > 0:
         positions = np.linspace(0, hist - 1, n_cp + 1).round()[1:]
         cps = t[np.searchsorted(np.cumsum(w), positions, side="right")]
@@ -222,6 +246,8 @@ def fit_changepoint_trend(
         theta = new
         if done:
             break
+    else:
+        raise ArithmeticError(f"the trend has not settled after {iterations} steps")
     deltas = theta[2:]
     deltas = np.where(np.abs(deltas) < 1e-8, 0.0, deltas)
     return {"k": theta[0], "m": theta[1], "deltas": deltas, "cps": cps, "sigma": float(np.sqrt(sigma2))}
@@ -243,6 +269,8 @@ def _simulated_future_bounds(
     cannot move a historical point.
     """
     base = _trend(t_future, fit)
+    if not t_future.size:
+        return base, base
     horizon = float(t_future.max())
     n_cp = fit["cps"].size
     rate = n_cp * (horizon - 1.0) if horizon > 1.0 else 0.0
@@ -287,7 +315,9 @@ def _normal_quantile(p: float) -> float:
     return (lo + hi) / 2
 
 
-def forecast_group(pdf: pd.DataFrame, key: str, periods: int, level: float) -> pd.DataFrame:
+def forecast_group(
+    pdf: pd.DataFrame, key: str, periods: int, level: float, changepoints: int = MAX_CHANGEPOINTS
+) -> pd.DataFrame:
     """Fit one entity's changepoint trend and predict each of its years.
 
     ``pdf`` holds one entity's distinct ``(year, y)`` pairs with their count
@@ -323,7 +353,7 @@ def forecast_group(pdf: pd.DataFrame, key: str, periods: int, level: float) -> p
         flat = np.full(years.size, float(np.sum(w * y) / np.sum(w)))
         return pd.DataFrame({key: entity, "year": years, "yhat": flat, "yhat_lower": flat, "yhat_upper": flat})
     y_scale = float(np.max(np.abs(y))) or 1.0
-    fit = fit_changepoint_trend((obs_days - start) / span, y / y_scale, w)
+    fit = fit_changepoint_trend((obs_days - start) / span, y / y_scale, w, changepoints=changepoints)
     t_hist = (_year_days(years_hist) - start) / span
     t_future = (_year_days(future) - start) / span
     hist = _trend(t_hist, fit)
@@ -342,6 +372,7 @@ def forecast_changepoint(
     value: str = "total_employed",
     periods: int = 3,
     level: float = 0.95,
+    changepoints: int = MAX_CHANGEPOINTS,
 ) -> DataFrame:
     """Changepoint-trend forecast of every entity in one grouped job.
 
@@ -350,8 +381,10 @@ def forecast_changepoint(
     has; the weighted fit equals the fit of the repeated rows. Predictions
     come back per distinct year and are joined to the calendar in the JVM,
     where rounding and the forecast flag run too. Entities with fewer than
-    two non-null values give no rows.
+    two non-null values give no rows, and rows without a year are left out.
+    ``changepoints`` is the most places at which a series' slope may change.
     """
+    series = _dated(series, key, value)
     key_type = series.schema[key].dataType.simpleString()
     out_schema = f"{key} {key_type}, year int, yhat double, yhat_lower double, yhat_upper double"
     pairs = (
@@ -361,7 +394,7 @@ def forecast_changepoint(
     )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return forecast_group(pdf, key, periods, level)
+        return forecast_group(pdf, key, periods, level, changepoints)
 
     # Ship the fitting code with the task, so executors need only NumPy and
     # pandas, not this package.

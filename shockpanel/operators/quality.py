@@ -175,8 +175,3 @@ def forecast_quality_checks(forecast: DataFrame, expected_years: tuple[int, ...]
         "order:interval": check_column_order("yhat_lower", "yhat", "yhat_upper"),
     }
     return run_checks(forecast, checks)
-
-
-def all_passed(checks: DataFrame) -> Column:
-    """Aggregate: true when every check row passed."""
-    return F.coalesce(F.min(F.col("passed").cast("int")) == 1, F.lit(True))

@@ -1,10 +1,4 @@
-"""Generic relational steps over panels and cross-sections.
-
-Small, composable pieces that the jobs are built from and that users can
-apply to any entity-by-period table: period and entity filters, lookups,
-orderings, top and bottom cohorts, set differences and simple summaries.
-Key, period and measure columns are arguments.
-"""
+"""Top-k and bottom-k reports with global ranks."""
 
 from __future__ import annotations
 
@@ -12,43 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import attach_one_row
-from .ranking import with_position
-
-
-def filter_period_range(df: DataFrame, first: int, last: int, period: str = "year") -> DataFrame:
-    """Rows whose integer period lies from ``first`` to ``last``, both included."""
-    return df.where(F.col(period).between(first, last))
-
-
-def filter_entities(df: DataFrame, names: list[str], key: str = "region", exclude: bool = False) -> DataFrame:
-    """Rows whose key is one of ``names`` (exact match), or none of them with ``exclude``.
-
-    Inclusion drops null keys; exclusion keeps them, as a set difference
-    of the named entities would.
-    """
-    hit = F.col(key).isin(names)
-    return df.where(~F.coalesce(hit, F.lit(False))) if exclude else df.where(hit)
-
-
-def lookup_entity(df: DataFrame, name: str, key: str = "region") -> DataFrame:
-    """Rows whose key equals ``name`` without regard to case; no trimming."""
-    return df.where(F.lower(F.col(key)) == F.lower(F.lit(name)))
-
-
-def split_by_flag(df: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
-    """``(rows where flag is true, rows where it is false)``; null flags are in neither."""
-    return df.where(F.col(flag)), df.where(~F.col(flag))
-
-
-def order_by_metric(df: DataFrame, metric: str, key: str = "region", nulls_first: bool = False) -> DataFrame:
-    """Sort by ``metric`` descending, then by key; a range-partitioned global sort."""
-    m = F.col(metric).desc_nulls_first() if nulls_first else F.col(metric).desc_nulls_last()
-    return df.orderBy(m, F.col(key).asc())
-
-
-def order_by_time(df: DataFrame, key: str = "region", period: str = "year") -> DataFrame:
-    """Sort by key, then period."""
-    return df.orderBy(F.col(key).asc(), F.col(period).asc())
+from .ranking import rank_by, with_position
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -58,7 +16,7 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     ``k`` best rows and only those reach the final merge.
     """
     best = df.orderBy(*order).limit(k)
-    return with_position(best, order, "rank").select("rank", *df.columns)
+    return rank_by(best, order)
 
 
 def bottom_k(df: DataFrame, order: list[Column], reversed_order: list[Column], k: int) -> DataFrame:
@@ -71,37 +29,3 @@ def bottom_k(df: DataFrame, order: list[Column], reversed_order: list[Column], k
     total = df.agg(F.count(F.lit(1)).alias("_total"))
     numbered = attach_one_row(with_position(worst, reversed_order, "_position"), total)
     return numbered.select((F.col("_total") - F.col("_position") + 1).cast("int").alias("rank"), *df.columns)
-
-
-def first_rows(df: DataFrame, order: list[Column], n: int = 1) -> DataFrame:
-    """The first ``n`` rows of a deterministic order (a preview or the first match)."""
-    return df.orderBy(*order).limit(n)
-
-
-def append_rows(*frames: DataFrame) -> DataFrame:
-    """Union of frames by column name, keeping every row."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def set_difference(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct values of ``columns`` in ``left`` that are absent from ``right``."""
-    return left.select(*columns).distinct().join(right.select(*columns).distinct(), columns, "left_anti")
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """The distinct values of one column."""
-    return df.select(column).distinct()
-
-
-def value_bounds(df: DataFrame, column: str, by: list[str] | None = None) -> DataFrame:
-    """Least and greatest value of ``column``, overall or per ``by`` group."""
-    aggs = [F.min(column).alias(f"min_{column}"), F.max(column).alias(f"max_{column}")]
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-
-def cohort_mean(df: DataFrame, cohort: str, value: str) -> DataFrame:
-    """Unweighted mean of ``value`` per cohort label; nulls are skipped."""
-    return df.groupBy(cohort).agg(F.avg(value).alias(f"mean_{value}"), F.count(value).alias("members"))

@@ -5,15 +5,19 @@ and registers it as a temporary view of the same name, so SQL can query the
 published layers by name. The root defaults to the session's warehouse
 directory, which on a cluster points at shared storage.
 
-Replacing is Spark's overwrite: the new rows are written by the executors and
-the old files are removed by the commit. Spark refuses to overwrite a path
-that the same plan reads, so a table is never rebuilt from itself here.
+Replacing computes the new rows into the checkpoint folder first and only then
+overwrites the table from there. A job that fails while computing leaves the
+old table as it was, and a table can be rebuilt from itself. Spark's overwrite
+removes the old files before it writes, so only that last copy must not be
+interrupted; if it is, running the job again restores the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.ranking import materialize
+
 
 class TableStore:
     """Named Parquet tables under one root directory."""
@@ -32,7 +36,7 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace table ``name`` with the rows of ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite")
+        writer = materialize(df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

@@ -108,3 +108,27 @@ def test_many_copies_of_one_key(spark):
     out = forecast_changepoint(series(spark, rows, 4))
     assert out.where("region = 'Hot'").count() == 200 * 13 + 3
     assert out.where("region = 'Cold'").count() == 16
+
+
+@pytest.mark.parametrize("model", [forecast_linear, forecast_changepoint])
+def test_rows_without_a_year_change_nothing(spark, model):
+    rows = kinked_rows("K")
+    want = sorted(map(tuple, model(series(spark, rows)).collect()))
+    assert sorted(map(tuple, model(series(spark, rows + [("K", None, 99_999)])).collect())) == want
+
+
+@pytest.mark.parametrize("model", [forecast_linear, forecast_changepoint])
+def test_no_periods_give_the_history_alone(spark, model):
+    assert sorted(r.year for r in model(series(spark, line_rows()), periods=0).collect()) == list(range(2013, 2026))
+    with pytest.raises(ValueError):
+        model(series(spark, line_rows()), periods=-1)
+
+
+def test_more_steps_do_not_change_a_settled_trend():
+    from shockpanel.operators.forecast import fit_changepoint_trend
+
+    t = np.linspace(0, 1, 13)
+    for seed in range(20):
+        y = np.cumsum(np.random.default_rng(seed).normal(0, 0.1, 13)) + 1
+        fit, finer = fit_changepoint_trend(t, y), fit_changepoint_trend(t, y, tol=1e-10)
+        assert np.allclose(fit["k"], finer["k"], atol=1e-3) and np.allclose(fit["deltas"], finer["deltas"], atol=1e-3)

@@ -1,4 +1,4 @@
-"""The generic relational steps on small made-up frames."""
+"""Top-k and bottom-k reports on a small made-up frame."""
 
 from __future__ import annotations
 
@@ -7,40 +7,10 @@ from pyspark.sql import functions as F
 from shockpanel.operators import relational as R
 
 
-def frame(spark):
-    rows = [("A", 2019, 3.0, True), ("B", 2019, None, False), ("a", 2020, 1.0, None), ("C", 2021, 2.0, True)]
-    return spark.createDataFrame(rows, "region string, year int, v double, flag boolean")
-
-
-def test_filters_and_lookup(spark):
-    df = frame(spark)
-    assert R.filter_period_range(df, 2019, 2020).count() == 3
-    assert {r.region for r in R.filter_entities(df, ["A", "C"]).collect()} == {"A", "C"}
-    assert {r.region for r in R.filter_entities(df, ["A"], exclude=True).collect()} == {"B", "a", "C"}
-    assert {r.region for r in R.lookup_entity(df, "a").collect()} == {"A", "a"}
-    yes, no = R.split_by_flag(df, "flag")
-    assert (yes.count(), no.count()) == (2, 1)
-
-
-def test_orderings_and_cohorts(spark):
-    df = frame(spark)
-    assert [r.region for r in R.order_by_metric(df, "v").collect()] == ["A", "C", "a", "B"]
-    assert [r.region for r in R.order_by_metric(df, "v", nulls_first=True).collect()] == ["B", "A", "C", "a"]
-    assert [r.region for r in R.order_by_time(df).collect()] == ["A", "B", "C", "a"]
+def test_first_and_last_rows_of_an_order(spark):
+    rows = [("A", 3.0), ("B", None), ("a", 1.0), ("C", 2.0)]
+    df = spark.createDataFrame(rows, "region string, v double")
     order = [F.col("v").desc_nulls_last(), F.col("region")]
     flipped = [F.col("v").asc_nulls_first(), F.col("region").desc()]
     assert [(r["rank"], r.region) for r in R.top_k(df, order, 2).orderBy("rank").collect()] == [(1, "A"), (2, "C")]
     assert [(r["rank"], r.region) for r in R.bottom_k(df, order, flipped, 2).orderBy("rank").collect()] == [(3, "a"), (4, "B")]
-    assert [r.region for r in R.first_rows(df, [F.col("year").desc()]).collect()] == ["C"]
-
-
-def test_sets_and_summaries(spark):
-    df = frame(spark)
-    other = df.where("region <> 'B'")
-    assert R.append_rows(df, other).count() == 7
-    assert [r.region for r in R.set_difference(df, other, ["region"]).collect()] == ["B"]
-    assert R.distinct_values(df, "year").count() == 3
-    bounds = R.value_bounds(df, "v").first()
-    assert (bounds.min_v, bounds.max_v) == (1.0, 3.0)
-    means = {r.year: (r.mean_v, r.members) for r in R.cohort_mean(df, "year", "v").collect()}
-    assert means == {2019: (3.0, 1), 2020: (1.0, 1), 2021: (2.0, 1)}

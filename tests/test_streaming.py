@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from exportfiles import AGE_LINES, SECTOR_LINES, TOTAL_LINES, write_export
 from samples import raw_rows
 from shockpanel.operators.panel import build_panel
@@ -69,3 +70,27 @@ def test_streamed_scores_equal_a_batch_run(spark, tmp_root):
     assert got == sorted(tuple(r) for r in batch.collect())
     carinthia = [r for r in got if r[0] == "Carinthia"][0]
     assert carinthia[3] == 270000
+
+
+def test_only_totals_give_an_empty_score_table(spark, tmp_root):
+    landing = os.path.join(tmp_root, "landing")
+    write_export(landing, "total", "b.csv", TOTAL_LINES, mtime=T0)
+    store = TableStore(spark, os.path.join(tmp_root, "tables"))
+    scores = stream_recovery_scores(spark, landing, os.path.join(tmp_root, "log"), store)
+    assert scores.collect() == [] and "recovery_score" in scores.columns
+    with pytest.raises(ValueError):
+        stream_recovery_scores(spark, landing, os.path.join(tmp_root, "other-log"), store)
+
+
+def test_paths_keep_their_characters(spark, tmp_root):
+    landing = os.path.join(tmp_root, "landing")
+    write_export(landing, "total", "b \u00f6%20+c.csv", TOTAL_LINES, mtime=T0)
+    assert {r.path for r in read_export_folder(spark, landing).collect()} == {"exports/total/b \u00f6%20+c.csv"}
+
+
+def test_a_failed_replacement_keeps_the_old_table(spark, tmp_root):
+    store = TableStore(spark, tmp_root)
+    store.replace("numbers", spark.range(5))
+    with pytest.raises(Exception, match="made to fail"):
+        store.replace("numbers", spark.range(9).selectExpr("if(id = 8, raise_error('made to fail'), id) as id"))
+    assert store.read("numbers").count() == 5
