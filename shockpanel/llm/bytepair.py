@@ -114,26 +114,37 @@ class BytePairEncoder:
 
     def _step(self, state: _State, byte: int) -> tuple[_State, bytes]:
         """Make the transition for a byte first met in this state."""
-        tail, still_open, found = state.tail + bytes([byte]), [], None
+        ranks, beginnings, fitting = self.ranks, self.beginnings, self.fitting
+        tail, still_open, found = state.tail + bytes((byte,)), [], None
+        size = len(tail) - 1
         for length, tokens in state.open:
-            token = tail[len(tail) - length - 1 :]
-            if found is None and token in self.ranks and self._fits(tokens[-1] if tokens else state.last, token):
-                found = (*tokens, token)
-            if token in self.beginnings:
+            token = tail[size - length :]
+            if found is None and token in ranks:
+                before = tokens[-1] if tokens else state.last
+                fits = fitting.get((before, token))
+                if self._fits(before, token) if fits is None else fits:
+                    found = (*tokens, token)
+            if token in beginnings:
                 still_open.append((length + 1, tokens))
         if found is None:
             raise ValueError(f"the vocabulary has no token for byte {byte}")
+        sure = len(found)
+        for _, tokens in still_open:
+            sure = min(sure, len(tokens))
+            while tokens[:sure] != found[:sure]:
+                sure -= 1
         still_open.append((0, found))
-        sure = len(os.path.commonprefix([tokens for _, tokens in still_open]))
         last = found[sure - 1] if sure else state.last
-        open_ = tuple((length, tokens[sure:]) for length, tokens in still_open)
+        open_ = tuple([(length, tokens[sure:]) for length, tokens in still_open]) if sure else tuple(still_open)
+        if all([tokens for _, tokens in open_]):
+            last = None  # every open encoding has a later token, so this one decides nothing any more
         key = (last, tail[len(tail) - open_[0][0] :], open_)
         target = self.states.get(key)
         if target is None:
             if len(self.states) >= _MAX_STATES:
                 self._restart()
             target = self.states[key] = _State(*key)
-        state[byte] = step = (target, self._pack(found[:sure]))
+        state[byte] = step = (target, self._pack(found[:sure]) if sure else b"")
         return step
 
     def _pack(self, tokens: Iterable[bytes]) -> bytes:
