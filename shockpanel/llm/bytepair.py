@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 #: How a text is split before merging: contractions, words, numbers, signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
-_MAX_STATES = 200_000
-_MAX_PIECES = 200_000
+# What an encoder remembers; beyond these it starts anew, so its memory stays below about 250 MB.
+_MAX_STATES = 170_000
+_MAX_FITS = 200_000
+_MAX_PIECES = 100_000
 _NEVER = 1 << 60
 _DECODE_STEP = 65_536
 
@@ -57,9 +59,13 @@ class BytePairEncoder:
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.fitting: dict[tuple[bytes | None, bytes], bool] = {}
         self.pieces: dict[str, bytes] = {}
-        self._restart()
+        self.states: dict[tuple, _State] = {}
+        self.restart()
 
-    def _restart(self) -> None:
+    def restart(self) -> None:
+        """Forget all states but the first. States refer to each other, so they are emptied to free them at once."""
+        for state in self.states.values():
+            state.clear()
         self.start = _State(None, b"", ((0, ()),))
         self.states = {(None, b"", self.start.open): self.start}
 
@@ -92,7 +98,7 @@ class BytePairEncoder:
         known = self.fitting.get(key)
         if known is not None:
             return known
-        if len(self.fitting) >= _MAX_STATES:
+        if len(self.fitting) >= _MAX_FITS:
             self.fitting.clear()
         ranks, left, right, limit = self.ranks, before, token, _NEVER
         fits = self._made(token)
@@ -142,7 +148,7 @@ class BytePairEncoder:
         target = self.states.get(key)
         if target is None:
             if len(self.states) >= _MAX_STATES:
-                self._restart()
+                self.restart()
             target = self.states[key] = _State(*key)
         state[byte] = step = (target, self._pack(found[:sure]) if sure else b"")
         return step
@@ -204,8 +210,11 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     @F.arrow_udf("binary")
     def run(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = BytePairEncoder(shared.value)
-        for texts in column:
-            yield pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
+        try:
+            for texts in column:
+                yield pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
+        finally:
+            encoder.restart()
 
     return run(text)
 
