@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import base64
 import codecs
+import hashlib
 import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: How a text is split before merging: contractions, words, numbers, signs and white space.
@@ -225,15 +226,55 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("string")
     def run(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = [b""] * (max(shared.value.values(), default=-1) + 1)
-        for token, rank in shared.value.items():
-            tokens[rank] = token
+        tokens = _token_list(shared.value)
         for packed in column:
-            texts = []
-            for one in packed:
-                row = np.frombuffer(one.as_py() or b"", "<u4")
-                parts = (row[i : i + _DECODE_STEP] for i in range(0, len(row), _DECODE_STEP))
-                texts.append("".join(decode_stream(parts, tokens)))
-            yield pa.array(texts, pa.string())
+            yield pa.array(["".join(decode_stream(_parts(ids.as_py() or b""), tokens)) for ids in packed], pa.string())
 
     return run(ids)
+
+
+def _token_list(ranks: dict[bytes, int]) -> list[bytes]:
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def _parts(packed: bytes) -> Iterator[np.ndarray]:
+    ids = np.frombuffer(packed, "<u4")
+    return (ids[i : i + _DECODE_STEP] for i in range(0, len(ids), _DECODE_STEP))
+
+
+def round_trip_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Encode and decode every text of ``doc_id, text`` and return digests of both results.
+
+    Returns one row per input row: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of
+    the packed ids) and ``decoded_sha256`` (of the decoded text). A null text
+    counts as empty. Ids and decoded texts never leave the worker that makes
+    them, so only one text's ids are held at a time.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens = BytePairEncoder(shared.value), _token_list(shared.value)
+        try:
+            for batch in batches:
+                sizes, encoded, decoded = [], [], []
+                for text in batch.column(1):
+                    ids = encoder.encode(text.as_py() or "")
+                    digest = hashlib.sha256()
+                    for part in decode_stream(_parts(ids), tokens):
+                        digest.update(part.encode("utf-8"))
+                    sizes.append(len(ids) // 4)
+                    encoded.append(hashlib.sha256(ids).hexdigest())
+                    decoded.append(digest.hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                )
+        finally:
+            encoder.restart()
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )

@@ -31,14 +31,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, vocabulary: str | Non
     ``vocabulary`` is a file of token ranks; by default the multilingual one in ``TOKENIZER_DIR``.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ranks = bytepair.read_ranks(path)
-    encoded = read_table(spark, folder, "documents").select("doc_id", bytepair.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bytepair.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    return bytepair.round_trip_digests(read_table(spark, folder, "documents"), bytepair.read_ranks(path))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

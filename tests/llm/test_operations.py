@@ -34,6 +34,11 @@ def test_byte_pairs_equal_the_tiktoken_library(spark, ranks):
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
         assert row.text == text
+    for row in bytepair.round_trip_digests(documents(spark, texts), ranks).collect():
+        text = texts[row.doc_id] or ""
+        ids = np.array(library.encode_ordinary(text), "<u4")
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_decoding_holds_back_unfinished_characters():
