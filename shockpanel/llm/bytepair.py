@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 #: How a text is split before merging: contractions, words, numbers, signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
-# What an encoder remembers; beyond these it starts anew, so its memory stays below about 250 MB.
-_MAX_STATES = 170_000
-_MAX_FITS = 200_000
-_MAX_PIECES = 100_000
+# What an encoder remembers; beyond these it starts anew, so its memory stays within some hundred MB.
+_MAX_STATES = 300_000
+_MAX_FITS = 300_000
+_MAX_PIECES = 250_000
 _NEVER = 1 << 60
 _DECODE_STEP = 65_536
 
