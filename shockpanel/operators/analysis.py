@@ -426,3 +426,33 @@ def dependency_quartile_recovery(scores: DataFrame) -> DataFrame:
         F.avg("shock_magnitude").alias("mean_shock"),
         F.avg("recovery_score").alias("mean_recovery"),
     )
+
+
+def sector_shift_share(sectors: DataFrame, base_year: int = 2019, end_year: int = 2023) -> DataFrame:
+    """Split each region's employment change into national growth, sector mix and local performance.
+
+    ``sectors`` has one row per year and region with a column per sector class.
+    A class of a region counts if both years have a sum for it. Returns
+    ``region, employed_base, employed_end, national_effect, mix_effect,
+    local_effect``; the effects add up to the change. There are no rows if
+    nobody was employed in the base year.
+    """
+    cells = [F.struct(F.lit(c).alias("sector"), F.col(c).alias("persons")) for c in ("manufacturing", "healthcare", "other")]
+    rows = sectors.where(F.col("year").isin(base_year, end_year)).select("year", "region", F.inline(F.array(*cells)))
+    in_year = lambda year: F.sum(F.when(F.col("year") == year, F.col("persons")))
+    pairs = rows.groupBy("region", "sector").agg(in_year(base_year).alias("base"), in_year(end_year).alias("end"))
+    pairs = pairs.where("base is not null and end is not null")
+
+    by_class = pairs.groupBy("sector").agg(F.sum("base").alias("class_base"), F.sum("end").alias("class_end"))
+    total = by_class.agg(F.sum("class_base").alias("all_base"), F.sum("class_end").alias("all_end")).where("all_base != 0")
+    national = F.col("all_end") / F.col("all_base") - 1
+    of_class = F.when(F.col("class_base") != 0, F.col("class_end") / F.nullif("class_base", F.lit(0)) - 1).otherwise(national)
+    growth = attach_one_row(by_class, total).select("sector", national.alias("national"), of_class.alias("of_class"))
+    # One row per sector class.
+    return pairs.join(F.broadcast(growth), "sector").groupBy("region").agg(
+        F.sum("base").alias("employed_base"),
+        F.sum("end").alias("employed_end"),
+        F.sum(F.col("base") * F.col("national")).alias("national_effect"),
+        F.sum(F.col("base") * (F.col("of_class") - F.col("national"))).alias("mix_effect"),
+        F.sum(F.col("end") - F.col("base") * (1 + F.col("of_class"))).alias("local_effect"),
+    )

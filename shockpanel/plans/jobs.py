@@ -196,6 +196,10 @@ def dependency_quartile_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.dependency_quartile_recovery(recovery_scores(panel_of(spark, folder)))
 
 
+def sector_shift_share(spark: SparkSession, folder: str, base_year: int = 2019, end_year: int = 2023) -> DataFrame:
+    return analysis.sector_shift_share(sector_pivot_observed(spark, folder), base_year, end_year)
+
+
 # Audits of the raw input --------------------------------------------------------
 
 

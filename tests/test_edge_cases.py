@@ -229,3 +229,18 @@ def test_dependency_quartiles(spark):
                           + [("N", 1, 1, 1, None, 1.0, 1.0, 0.0, 0.0)])
     got = {r.quartile: (r.regions, r.min_ratio, r.max_ratio) for r in analysis.dependency_quartile_recovery(scores).collect()}
     assert got == {1: (2, 10.0, 20.0), 2: (1, 30.0, 30.0), 3: (1, 40.0, 40.0), 4: (1, 50.0, 50.0)}
+
+
+def test_shift_share_splits_the_change_exactly(spark):
+    goods, care, farms = "SECTION C - GOODS MANUFACTURING", "SECTION Q - HEALTH CARE", "SECTION A - FARMING"
+    rows = [
+        s(2019, "North <N1>", goods, 0.1), s(2023, "North <N1>", goods, 0.12),
+        s(2019, "North <N1>", farms, 0.1), s(2023, "North <N1>", farms, 0.1),
+        s(2019, "South <S1>", goods, 0.1), s(2023, "South <S1>", goods, 0.14),
+        s(2019, "South <S1>", care, 0.5), s(2023, "South <S1>", care, None),  # no end value: left out everywhere
+    ]
+    # Growth is 20% in all, 30% in manufacturing and none elsewhere.
+    pivot = sector_pivot_observed(small_raw(spark, sector=rows).sector)
+    found = {r.region: tuple(round(x, 6) for x in r[1:]) for r in analysis.sector_shift_share(pivot).collect()}
+    assert found == {"North": (200, 220, 40, -10, -10), "South": (100, 140, 20, 10, 10)}
+    assert analysis.sector_shift_share(pivot.where("year != 2019")).isEmpty()
