@@ -61,3 +61,22 @@ def region_forecast(forecast: DataFrame, name: str) -> DataFrame:
         F.sort_array(F.collect_list(F.when(~F.col("is_forecast"), element))).alias("historical"),
         F.sort_array(F.collect_list(F.when(F.col("is_forecast"), element))).alias("forecast"),
     )
+
+
+def area_lookups(register: DataFrame, scores: DataFrame, forecast: DataFrame) -> DataFrame:
+    """The answers of :func:`region_recovery` and :func:`region_forecast` for every registered area.
+
+    One row per register row. Areas whose names differ only in case get the
+    same answer; an unknown name gets nulls and an empty forecast.
+    """
+    columns = ["region", "recovery_score", "shock_magnitude", "old_age_dependency_ratio", "manufacturing_share", "healthcare_share"]
+    best = scores.groupBy(F.lower("region").alias("_name")).agg(F.min(F.struct(*columns)).alias("_s"))
+    element = F.struct("year", "region", "yhat", "yhat_lower", "yhat_upper", "is_forecast")
+    future = forecast.where("is_forecast").groupBy(F.lower("region").alias("_name")).agg(F.sort_array(F.collect_list(element)).alias("forecast"))
+    answers = best.join(future, "_name", "full")
+    none = F.array().cast(future.schema["forecast"].dataType)
+    return (
+        register.select("area_code", "area_name", F.lower("area_name").alias("_name"))
+        .join(answers, "_name", "left")
+        .select("area_code", "area_name", *(F.col(f"_s.{c}").alias(c) for c in columns), F.coalesce("forecast", none).alias("forecast"))
+    )

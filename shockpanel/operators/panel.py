@@ -51,14 +51,18 @@ VALUE_COLUMNS = PANEL_COLUMNS[2:]
 
 
 def join_panel(totals: DataFrame, sectors: DataFrame, demographics: DataFrame, rule: str = "scheduled") -> DataFrame:
-    """Join the three staged inputs and add the shares and dependency ratio.
+    """Join the three staged inputs and add the shares and dependency ratio."""
+    return with_ratios(totals.join(sectors, KEYS, "inner").join(demographics, KEYS, "inner"), rule)
+
+
+def with_ratios(joined: DataFrame, rule: str = "scheduled") -> DataFrame:
+    """The panel's columns from one row of counts per entity and year.
 
     Scheduled rule: exact ratios rounded to 2 decimals, halves away from zero,
     null on a zero or null denominator. Legacy rule: double arithmetic rounded
     with ``rint``, infinities and NaN on zero denominators.
     """
     pct = exact_percent if rule == "scheduled" else binary_percent
-    joined = totals.join(sectors, KEYS, "inner").join(demographics, KEYS, "inner")
     return joined.select(
         "year",
         "region",

@@ -36,7 +36,7 @@ def window_rows(df: DataFrame, first: int = DEFAULT_FIRST_YEAR, last: int = DEFA
     return df.where(in_window("year", first, last))
 
 
-def _typed(df: DataFrame, rule: str, first: int, last: int) -> DataFrame:
+def typed_rows(df: DataFrame, rule: str, first: int, last: int) -> DataFrame:
     rows = window_rows(df, first, last)
     if rule == "legacy":
         rows = rows.where(F.col("number").isNotNull())
@@ -60,12 +60,12 @@ def stage_totals(
     No grouping and no de-duplication: repeated and revised rows all stay.
     A null number gives a null count.
     """
-    return _typed(raw_total, rule, first, last).select(
+    return typed_rows(raw_total, rule, first, last).select(
         "year", "region", F.col("persons").alias("total_employed")
     )
 
 
-def _class_sums(rows: DataFrame, class_col: str, classes: dict[str, str]) -> DataFrame:
+def class_sums(rows: DataFrame, class_col: str, classes: dict[str, str]) -> DataFrame:
     """Per (year, region): one conditional sum per class.
 
     ``sum`` skips nulls and yields null, not 0, when a class has no value.
@@ -81,8 +81,8 @@ def stage_sectors(
     last: int = DEFAULT_LAST_YEAR,
 ) -> DataFrame:
     """``(year, region, manufacturing_employed, healthcare_employed)`` per key."""
-    rows = _typed(raw_sector, rule, first, last).withColumn("sector", sector_class("sector_label", rule))
-    return _class_sums(
+    rows = typed_rows(raw_sector, rule, first, last).withColumn("sector", sector_class("sector_label", rule))
+    return class_sums(
         rows, "sector", {"manufacturing": "manufacturing_employed", "healthcare": "healthcare_employed"}
     )
 
@@ -94,8 +94,8 @@ def stage_demographics(
     last: int = DEFAULT_LAST_YEAR,
 ) -> DataFrame:
     """``(year, region, pop_under_15, pop_working_age, pop_over_65)`` per key."""
-    rows = _typed(raw_age, rule, first, last).withColumn("bucket", age_bucket("age_band", rule))
-    return _class_sums(
+    rows = typed_rows(raw_age, rule, first, last).withColumn("bucket", age_bucket("age_band", rule))
+    return class_sums(
         rows,
         "bucket",
         {"under_15": "pop_under_15", "working_age": "pop_working_age", "over_65": "pop_over_65"},
@@ -110,8 +110,8 @@ def sector_pivot_observed(
     The class list is fixed, so the pivot is one conditional aggregation
     rather than ``pivot()``, which would first scan for distinct values.
     """
-    rows = _typed(raw_sector, "scheduled", first, last).withColumn("sector", sector_class("sector_label"))
-    return _class_sums(
+    rows = typed_rows(raw_sector, "scheduled", first, last).withColumn("sector", sector_class("sector_label"))
+    return class_sums(
         rows, "sector", {"manufacturing": "manufacturing", "healthcare": "healthcare", "other": "other"}
     )
 
@@ -120,5 +120,5 @@ def population_by_bucket(
     raw_age: DataFrame, first: int = DEFAULT_FIRST_YEAR, last: int = DEFAULT_LAST_YEAR
 ) -> DataFrame:
     """Long form: ``(year, region, age_bucket, population)`` per present bucket."""
-    rows = _typed(raw_age, "scheduled", first, last).withColumn("age_bucket", age_bucket("age_band"))
+    rows = typed_rows(raw_age, "scheduled", first, last).withColumn("age_bucket", age_bucket("age_band"))
     return rows.groupBy("year", "region", "age_bucket").agg(F.sum("persons").alias("population"))

@@ -11,10 +11,12 @@ the three raw tables, ``area_register`` and ``export_files``.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analysis, audit, forecast, lookups, quality, staging
+from ..operators import analysis, audit, districts, forecast, lookups, quality, revisions, staging, trends
 from ..operators.panel import build_panel, build_panel_both_rules, join_panel, legacy_panel, period_snapshot
 from ..operators.ranking import materialize
 from ..operators.scores import DEFAULT_MILESTONES, rebound_scores, recovery_scores
@@ -25,6 +27,8 @@ from ..sources.tables import TableStore
 PANEL_TABLE = "transformed_labour"
 SCORES_TABLE = "recovery_scores"
 FORECAST_TABLE = "model_output"
+SETTLED_TABLE = "settled_cells"
+UNDECIDED_TABLE = "undecided_rows"
 STAGING_VIEWS = ("stg_total_employment", "stg_sector_employment", "stg_age_demographics")
 
 
@@ -200,6 +204,18 @@ def sector_shift_share(spark: SparkSession, folder: str, base_year: int = 2019,
     return analysis.sector_shift_share(sector_pivot_observed(spark, folder), base_year, end_year)
 
 
+def capital_district_scores(spark: SparkSession, folder: str, capital: str = "Velmora", own_code: str = "QZ00CAP") -> DataFrame:
+    return districts.district_scores(read_raw_tables(spark, folder), capital, own_code)
+
+
+def recovery_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.recovery_drivers(rebound_of(spark, folder))
+
+
+def pre_shock_trend_gap(spark: SparkSession, folder: str, shock_year: int = 2020) -> DataFrame:
+    return trends.pre_shock_trend_gap(panel_of(spark, folder), shock_year)
+
+
 # Audits of the raw input --------------------------------------------------------
 
 
@@ -215,6 +231,15 @@ def conflicting_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     return audit.conflicting_raw_rows(read_raw_tables(spark, folder))
 
 
+def settle_raw_revisions(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Write one settled number per raw cell, and the rows of undecided cells to a table of their own."""
+    store = _store(spark, store)
+    rows = revisions.cell_rows(read_raw_tables(spark, folder))
+    settled = store.replace(SETTLED_TABLE, revisions.settle_cells(rows))
+    store.replace(UNDECIDED_TABLE, revisions.undecided_rows(rows, settled))
+    return settled
+
+
 def region_label_map(spark: SparkSession, folder: str) -> DataFrame:
     return audit.region_label_map(read_raw_tables(spark, folder))
 
@@ -280,14 +305,37 @@ def forecast_quality_checks(spark: SparkSession, folder: str, store: TableStore
     return quality.forecast_quality_checks(publish_forecast(spark, folder, store))
 
 
-def list_regions(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.list_regions(recovery_scores(panel_of(spark, folder)))
+def _published(spark: SparkSession, folder: str, table: str, store: TableStore | None) -> DataFrame:
+    """Published scores or forecasts, for lookups; published first where the store has none.
+
+    By default each input folder has a store of its own, so answers for one
+    input never come from another, nor from tables that another job replaced.
+    They stay as published until someone publishes to that store again.
+    """
+    store = store or lookup_store(spark, folder)
+    if not store.holds(table):
+        {SCORES_TABLE: publish_scores, FORECAST_TABLE: publish_forecast}[table](spark, folder, store)
+    return store.read(table)
+
+
+def lookup_store(spark: SparkSession, folder: str) -> TableStore:
+    """The store that lookups over the tables of ``folder`` read."""
+    return TableStore(spark, f"{TableStore(spark).root}/lookups-{sha256(folder.rstrip('/').encode()).hexdigest()[:16]}")
+
 
+def list_regions(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    return lookups.list_regions(_published(spark, folder, SCORES_TABLE, store))
 
-def region_recovery(spark: SparkSession, folder: str, name: str = "velmora") -> DataFrame:
-    return lookups.region_recovery(recovery_scores(panel_of(spark, folder)), name)
+
+def region_recovery(spark: SparkSession, folder: str, name: str = "velmora", store: TableStore | None = None) -> DataFrame:
+    return lookups.region_recovery(_published(spark, folder, SCORES_TABLE, store), name)
 
 
 def region_forecast(spark: SparkSession, folder: str, name: str = "velmora", store: TableStore | None = None) -> DataFrame:
-    return lookups.region_forecast(publish_forecast(spark, folder, store), name)
+    return lookups.region_forecast(_published(spark, folder, FORECAST_TABLE, store), name)
+
 
+def published_area_lookups(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Scores and forecast of every registered area, from the published tables alone."""
+    scores, future = (_published(spark, folder, t, store) for t in (SCORES_TABLE, FORECAST_TABLE))
+    return lookups.area_lookups(read_table(spark, folder, "area_register"), scores, future)
