@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import exact_percent, sign_class
 from .common import attach_one_row, unpivot_values
 from .panel import KEYS, VALUE_COLUMNS
-from .ranking import exact_quantiles, rank_by, with_position
+from .ranking import exact_quantiles, quantiles_of, rank_by, value_places
 from .relational import bottom_k, top_k
 
 PREDICTORS = ["old_age_dependency_ratio", "manufacturing_share", "healthcare_share"]
@@ -70,18 +70,23 @@ def panel_value_bounds(panel: DataFrame) -> DataFrame:
 def profile_columns(panel: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each column.
 
-    Quartiles are exact order statistics from :func:`exact_quantiles`; the
-    moments are aggregated from the same sorted, checkpointed rows.
+    Everything is computed from the distinct values and their row counts.
     """
     columns = columns or PROFILE_COLUMNS
     long = unpivot_values(panel, columns).where(F.col("value").isNotNull())
-    stats = exact_quantiles(
-        long,
-        "column",
-        "value",
-        {"q25": 0.25, "median": 0.5, "q75": 0.75},
-        extra={"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max},
-    )
+    places = value_places(long, ["column", "value"], [F.col("column"), F.col("value")])
+    moments = places.groupBy("column").agg(
+        F.sum("rows").alias("count"),
+        (F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    # One row per profiled column.
+    apart = places.join(F.broadcast(moments.select("column", "mean")), "column").groupBy("column").agg(
+        F.sqrt(F.sum(F.col("rows") * F.pow(F.col("value") - F.col("mean"), 2)) / F.nullif(F.sum("rows") - 1, F.lit(0))).alias("stddev")
+    )
+    quartiles = quantiles_of(places, "column", {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    stats = moments.join(apart, "column").join(quartiles, "column")
     names = panel.sparkSession.createDataFrame([(c,) for c in columns], "column string")
     return names.join(stats, "column", "left").select(
         "column",
@@ -328,13 +333,12 @@ def compare_rule_panels(both: DataFrame) -> DataFrame:
 def tie_rank(df: DataFrame, score: str, rank_col: str) -> DataFrame:
     """Rank rows by ``score`` descending: 1 plus the rows with a strictly greater score.
 
-    Nulls rank after every non-null score and share one rank. Positions come
-    from one distributed sort; each distinct score then takes the least
-    position among its rows.
+    Nulls rank after every non-null score and share one rank. Only the distinct
+    scores are sorted; a score's rank is one more than the rows before it.
     """
-    positioned = with_position(df, [F.col(score).desc_nulls_last()], "_pos")
-    firsts = positioned.groupBy(F.col(score).alias("_score")).agg(F.min("_pos").alias(rank_col))
-    return positioned.join(firsts, positioned[score].eqNullSafe(firsts["_score"])).drop("_score", "_pos")
+    places = value_places(df.select(F.col(score).alias("_score")), ["_score"], [F.col("_score").desc_nulls_last()])
+    ranks = places.select("_score", (F.col("before") + 1).alias(rank_col))
+    return df.join(ranks, df[score].eqNullSafe(ranks["_score"])).drop("_score")
 
 
 def compare_score_paths(sql_scores: DataFrame, rebound: DataFrame) -> DataFrame:

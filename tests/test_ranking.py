@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from shockpanel.operators.ranking import exact_quantiles, rank_by, with_position
+from shockpanel.operators.ranking import exact_quantiles, rank_by, value_places, with_position
 
 
 def test_positions_are_a_global_row_number(spark):
@@ -46,3 +46,13 @@ def test_no_window_without_partition_keys(spark):
     df = spark.createDataFrame([(i % 13, float(i)) for i in range(100)], "g int, v double")
     plan = with_position(df, [F.col("v")], "p")._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_quantiles_with_one_very_common_value(spark):
+    values = [7.0] * 900 + [float(i) for i in range(100)]
+    df = spark.createDataFrame([(None if i % 2 else "g", v) for i, v in enumerate(values)], "g string, v double")
+    places = value_places(df, ["g", "v"], [F.col("g"), F.col("v")])
+    assert places.count() == 101  # one row per distinct value, however often it occurs
+    got = {r.g: (r.low, r.mid, r.high) for r in exact_quantiles(df, "g", "v", {"low": 0.03, "mid": 0.5, "high": 0.97}).collect()}
+    for key, part in (("g", values[::2]), (None, values[1::2])):
+        assert np.allclose(got[key], np.quantile(part, [0.03, 0.5, 0.97])), key
