@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from shockpanel.operators.ranking import materialize
 
+from .storage import stored
+
 _MARKS = re.compile(r"(?:[ \t]*>)+[ ]?")
 _PASSAGES = "struct<own: string, passages: array<struct<level: int, words: string>>>"
 
@@ -72,11 +74,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     is an empty message. A message that quotes nothing known begins a
     conversation.
     """
-    once = messages.where("message_id is not null").groupBy("message_id").agg(F.min(F.struct("sent", "role", "text")).alias("m"))
-    read = materialize(once.select("message_id", "m.sent", "m.role", F.arrow_udf(_split, _PASSAGES)("m.text").alias("parts")))
-    lines = read.select("message_id", "sent", F.explode("parts.passages").alias("p")).select(
-        "message_id", "sent", "p.level", F.xxhash64("p.words").alias("passage"), F.length("p.words").alias("size")
-    )
+    # Quotes become hashes before anything is shuffled, so only own words travel.
+    split = messages.select("message_id", "sent", "role", F.arrow_udf(_split, _PASSAGES)("text").alias("parts"))
+    hashed = F.transform("parts.passages", lambda p: F.struct(p["level"].alias("level"), F.xxhash64(p["words"]).alias("passage"), F.length(p["words"]).alias("size")))
+    message = F.struct("sent", "role", F.col("parts.own").alias("text"), hashed.alias("lines"))
+    once = split.where("message_id is not null").groupBy("message_id").agg(F.min(message).alias("m"))
+    read = stored(once.select("message_id", "m.*"), "messages")
+    lines = read.select("message_id", "sent", F.inline("lines"))
     # One origin per passage: a line that thousands wrote still joins to one row.
     origin = lines.where("level = 0").groupBy("passage").agg(F.min(F.struct("sent", "message_id")).alias("o"))
     quoted = lines.where("level > 0").join(origin, "passage").where(F.struct("sent", "message_id") > F.col("o"))
@@ -85,8 +89,5 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parents = materialize(
         read.select("message_id").join(best, "message_id", "left").select("message_id", F.col("best.o.message_id").alias("parent_id"))
     )
-    return (
-        read.join(parents, "message_id")
-        .join(_roots(parents), "message_id")
-        .select(F.col("root").alias("conversation_id"), "depth", "message_id", "parent_id", "role", F.col("parts.own").alias("text"))
-    )
+    links = stored(parents.join(_roots(parents), "message_id"), "replies")
+    return read.join(links, "message_id").select(F.col("root").alias("conversation_id"), "depth", "message_id", "parent_id", "role", "text")
