@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -64,6 +65,18 @@ def test_one_line_of_each_group_stays(spark):
     assert [rows[i].lines_removed_ for i in range(5)] == [0, 0, 0, 2, 2]
 
 
+def test_near_copies_among_lines_that_share_a_passage(spark):
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    words = lambda n: " ".join(letters(6) for _ in range(n))
+    # Made-up lines: all share a long passage, and each has one near copy with another last word.
+    passage = words(32)
+    own = [words(8) for _ in range(150)]
+    texts = [f"{passage} {o}" for o in own] + [f"{passage} {o[:-6]}{letters(6)}" for o in own]
+    rows = lines.drop_repeated_lines(documents(spark, texts)).collect()
+    assert {r.doc_id for r in rows if r.text} == set(range(150))
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
