@@ -77,6 +77,18 @@ def test_near_copies_among_lines_that_share_a_passage(spark):
     assert {r.doc_id for r in rows if r.text} == set(range(150))
 
 
+def test_short_lines_with_one_letter_changed(spark):
+    # Made-up lines with a deliberate typing error in every second one.
+    pairs = [
+        ("please send the signed form to the office before friday noon", "please send the signed form to the offise before friday noon"),
+        ("our summer opening hours are from nine to five on all weekdays", "our sommer opening hours are from nine to five on all weekdays"),
+        ("今天下午三点我们将在图书馆门口集合然后一起步行前往博物馆参观新的展览请大家准时到达", "今天下午三点我们将在图书馆门口集合然后一起步行前往博物馆参观新的展览请大家准时到场"),
+        ("abc", "abd"),
+    ]
+    rows = lines.drop_repeated_lines(documents(spark, [line for pair in pairs for line in pair])).collect()
+    assert {r.doc_id for r in rows if r.text} == {0, 2, 4, 6, 7}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
