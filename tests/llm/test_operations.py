@@ -167,3 +167,16 @@ def test_quoted_messages_form_conversations(spark):
     got = quotes.link_quotations(spark.createDataFrame(rows, "message_id long, sent long, role string, text string")).collect()
     assert sorted((r.message_id, r.conversation_id, r.depth, r.parent_id, r.text) for r in got) == [
         (1, 1, 0, None, "Shall we meet?\nThanks"), (2, 1, 1, 1, "Yes, at noon.\nThanks"), (3, 1, 2, 2, "Fine."), (4, 4, 0, None, ""), (5, 5, 0, None, "")]
+
+
+def test_repeated_messages_stay_in_their_own_conversations(spark):
+    # Invented exchanges that begin alike or hold the same short answers.
+    rows = []
+    for c in range(4):
+        question = "How do I reset it?" if c < 2 else f"Question {c}?"
+        texts = [question, f"> {question}\nThanks", f"> Thanks\n> > {question}\nBye {c}"]
+        rows += [(10 * c + t, t if c >= 2 else 10 * c + t - 100, "user", text) for t, text in enumerate(texts)]
+    rows += [(90, 90, "user", "Thanks\nA line of its own"), (91, 91, "user", "Thanks"), (92, 92, "user", "> A line of its own\n> Thanks\n> something left out")]
+    got = quotes.link_quotations(spark.createDataFrame(rows, "message_id long, sent long, role string, text string")).collect()
+    parents = {r.message_id: r.parent_id for r in got}
+    assert parents == {10 * c + t: 10 * c + t - 1 if t else None for c in range(4) for t in range(3)} | {90: None, 91: None, 92: 90}
