@@ -1,13 +1,14 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 One hash function orders all shingles, and a document's sketch is the ``k``
-smallest hashes of its set. Inverted lists of the retained values tell which
-documents overlap. In each list every document is held against the list's
-most central member only, the one whose retained values are shared most, and
-those that miss it against the member nearest to it. A group of n copies so
-costs n comparisons per list, not n squared. The sketch of the union estimates
-each pair's similarity, and pairs that may reach the threshold are compared
-on the full shingle sets of both texts.
+smallest hashes of its set. Inverted lists of each document's rarest retained
+values hold every pair that may be similar. In each list every document is
+first held against the list's most central member, the one whose retained
+values are shared most, and those that miss it against the member nearest to
+it. A group of n copies so costs n comparisons per list, not n squared. Then all
+pairs of a list that are not united yet are compared. The sketch of the union
+estimates each pair's similarity, and pairs that may reach the threshold are
+compared on the full shingle sets of both texts.
 """
 
 from __future__ import annotations
@@ -62,11 +63,18 @@ def _comparer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def _shared_values(classes: DataFrame) -> DataFrame:
-    """Rows ``doc, value, held`` for retained values that at least two classes hold."""
-    entries = classes.select(F.col("rep").alias("doc"), F.explode("sketch").alias("value"))
+def _shared_values(classes: DataFrame, least: float) -> DataFrame:
+    """Rows ``doc, value, held`` for each class's rarest retained values, where other classes hold them too.
+
+    Two sketches that have the share ``least`` of their values in common also
+    have one in common among the rarest ``1 - least`` and one more of each.
+    """
+    entries = classes.select(F.col("rep").alias("doc"), F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     held = entries.groupBy("value").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    return stored(entries.join(held, "value"), "shared-values")
+    lists = entries.join(held, "value").groupBy("doc", "size").agg(F.sort_array(F.collect_list(F.struct("held", "value"))).alias("shared"))
+    # Values that no other class holds are the rarest of all.
+    rarest = F.floor(F.col("size") * (1 - least) + 1e-6).cast("int") + 1 - (F.col("size") - F.size("shared"))
+    return stored(lists.select("doc", F.inline(F.slice("shared", F.lit(1), F.greatest(rarest, F.lit(0))))), "shared-values")
 
 
 def _pairs_to_centres(shared: DataFrame) -> DataFrame:
@@ -77,6 +85,22 @@ def _pairs_to_centres(shared: DataFrame) -> DataFrame:
     return shared.join(centres, "value").where("doc != b").select(F.col("doc").alias("a"), "b").distinct()
 
 
+def _open_pairs(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """All pairs of a list's members that ``links`` do not tie together: distinct ``a, b``."""
+    groups = connected_components(links).withColumnRenamed("node", "doc")
+    grouped = shared.join(groups, "doc", "left").select("value", "doc", F.coalesce("component", "doc").alias("group"))
+    mixed = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    rest = stored(grouped.join(mixed.select("value"), "value"), "open-lists")
+    pairs = rest.toDF("value", "a", "group_a").join(rest.toDF("value", "b", "group_b"), "value").where("group_a < group_b")
+    return pairs.select("a", "b").distinct()
+
+
+def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One text for each document of the pairs."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    return stored(docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text")), "compared-texts")
+
+
 def _likely(pairs: DataFrame, classes: DataFrame, k: int, least: float) -> DataFrame:
     """The pairs whose similarity, estimated from the sketch of their union, is at least ``least``."""
     sketches = classes.select("rep", "sketch")
@@ -116,7 +140,8 @@ def near_duplicates(
 
     Documents that miss a centre are compared with the member nearest to it, and
     those that miss that one too with the member nearest to that, ``steps``
-    times. ``k`` trades speed for recall: two sets at the threshold retain no common
+    times. After that every likely pair that is still apart is compared, so
+    ``steps`` changes the cost and not the result. ``k`` trades speed for recall: two sets at the threshold retain no common
     value, and are missed, with a probability of about ``(1 - threshold) ** k``.
     The estimate lets pairs pass that lie five standard errors below the
     threshold.
@@ -133,10 +158,10 @@ def near_duplicates(
     one_each = classes.dropDuplicates(["rep"])
     similar = F.col("shared") * share.denominator >= F.col("united") * share.numerator
 
-    likely = stored(_likely(_pairs_to_centres(_shared_values(one_each)), one_each, k, least), "likely-pairs")
-    # Later comparisons pair the same documents anew, so whole texts are shuffled once, here.
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    texts = stored(docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text")), "compared-texts")
+    shared = _shared_values(one_each, least)
+    likely = stored(_likely(_pairs_to_centres(shared), one_each, k, least), "likely-pairs")
+    # The next comparisons pair the same documents anew, so their texts are shuffled once, here.
+    texts = _texts(docs, likely)
     tested = stored(_compare(likely, texts, width), "compared")
     links = tested.where(similar).select("a", "b")
     for _ in range(steps):
@@ -145,6 +170,8 @@ def near_duplicates(
         missed = tested.where(~similar).join(nearest, "b").where("a != c").select("a", F.col("c").alias("b")).distinct()
         tested = stored(_compare(_likely(missed, one_each, k, least), texts, width), "compared")
         links = links.union(tested.where(similar).select("a", "b"))
+    rest = stored(_likely(_open_pairs(shared, links), one_each, k, least), "likely-pairs")
+    links = links.union(stored(_compare(rest, _texts(docs, rest), width), "compared").where(similar).select("a", "b"))
 
     same_set = known.join(classes.select("mark", "rep"), "mark").where("doc_id != rep").select("doc_id", "rep")
     found = connected_components(links.union(same_set))

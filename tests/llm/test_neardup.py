@@ -55,6 +55,20 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_long_revision_chains_stay_whole(spark):
+    # An invented history: every revision replaces a few words of the one before.
+    rng = random.Random(2)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    rows = []
+    for i in range(200):
+        rows.append((i, " ".join(words), "", 0))
+        for _ in range(rng.randint(4, 6)):
+            words[rng.randrange(300)] = f"w{rng.randrange(10**6)}"
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), width=3, threshold=0.85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows, 3, 85)
+    assert {r.component_id for r in got} == {0}
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "one two three four five six seven"
     rows = [(1, text, "", 0), (1, text, "", 0), (None, text, "", 0), (2, text, "", 0)]
