@@ -74,15 +74,21 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame, max_rows: int = 20_000, max_grams: int = 40_000, table_bits: int = 20) -> LanguageFilters:
     """Fit the filters on rows with ``text`` and ``lang``; rows where either is null are left out.
 
-    Uses all rows up to ``max_rows`` and a hash-chosen sample of about that many
-    beyond. A language gets its ``max_grams`` most frequent n-grams, without
+    Every language is learned from all its rows up to ``max_rows`` and from a
+    hash-chosen sample of about that many beyond, however rare it is among the
+    others. A language gets its ``max_grams`` most frequent n-grams, without
     those seen once and those at least ten times as frequent in another
     language. Up to 64 languages; without labelled rows nothing is learned and
     every text is undetermined.
     """
     rows = labelled.select("lang", "text").where("lang is not null and text is not null")
-    share = min(1.0, max_rows / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One entry per language, and the filters hold 64.
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().where(F.col("count") > max_rows).collect()}
+    place = F.xxhash64("text") / F.lit(2.0**64) + 0.5
+    share = F.lit(1.0)
+    for name, size in sizes.items():
+        share = F.when(F.col("lang") == name, max_rows / size).otherwise(share)
+    sample = rows.where(place <= share)
     counts = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rate = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     typical = (

@@ -89,6 +89,13 @@ def test_short_lines_with_one_letter_changed(spark):
     assert {r.doc_id for r in rows if r.text} == {0, 2, 4, 6, 7}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # Invented words: one language has 3 of 3,003 texts.
+    texts = [(f"common words of number {i} written again", "aa") for i in range(3000)] + [(f"żółć gęślą jaźń {i}", "bb") for i in range(3)]
+    filters = language.train(spark.createDataFrame(texts, "text string, lang string"), max_rows=100)
+    assert filters.identify("gęślą jaźń")[0] == "bb" and filters.identify("written again")[0] == "aa"
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
