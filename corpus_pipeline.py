@@ -42,10 +42,15 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text; ``ids`` has four bytes an id, lowest first, and decodes to the text."""
+    """Encode every text and decode it again.
+
+    ``ids`` has four bytes an id, lowest first; ``decodes`` tells whether they
+    give the text back, where a null text counts as empty.
+    """
     ranks = bytepair.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    ids = docs.select("doc_id", "source", bytepair.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    ids = docs.select("doc_id", "source", "text", bytepair.encode(F.col("text"), ranks).alias("ids"))
+    whole = bytepair.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit(""))
+    return ids.select("doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", whole.alias("decodes"))
 
 
 STAGES = [

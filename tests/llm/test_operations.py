@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shockpanel.llm import bytepair, language, licenses, lines, mixing, neighbours, queries, quotes, secrets, vectors
 
 DOCS = "doc_id long, text string, source string, Copy int, lines_removed int"
@@ -96,6 +97,13 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     assert filters.identify("gęślą jaźń")[0] == "bb" and filters.identify("written again")[0] == "aa"
 
 
+def test_pipeline_tokens_decode_to_the_text(spark, monkeypatch):
+    docs = documents(spark, ["It's 42  km 🙂", "", None])
+    assert [r.decodes for r in corpus_pipeline.tokens(spark, docs, "").orderBy("doc_id").collect()] == [True, True, True]
+    monkeypatch.setattr(bytepair, "decode", lambda ids, ranks: F.lit("other"))
+    assert not any(r.decodes for r in corpus_pipeline.tokens(spark, docs, "").collect())
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
