@@ -49,18 +49,33 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def _window_links(threshold: float, window: int):
-    """Links that tie together the vectors of one block as its verified pairs do."""
+    """Links that tie together the vectors of one block as its verified pairs do, and how crowded the block is.
+
+    Rows with a null ``b`` give the chance ``missed`` that a vector similar to
+    ``a`` stands outside its window in this pass: beyond a window's last vector
+    lie only those that share no more of the key than that one does. Windows
+    full of similar vectors miss none, as these are tied to each other.
+    """
+    agree = 1 - math.acos(threshold) / math.pi
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("place")
         group, ids, low = frame["group"].to_numpy(), frame["id"].to_numpy(), []
+        keys, missed = frame["key"].to_numpy(), np.zeros(len(frame))
         for size in frame["vector"].map(len).unique():
             rows = np.flatnonzero(frame["vector"].map(len) == size)
             unit = _unit(frame["vector"].iloc[rows])
             for step in range(1, min(window, len(rows) - 1) + 1):
                 a, b = rows[:-step], rows[step:]
-                near = (group[a] == group[b]) & ((unit[:-step] * unit[step:]).sum(1) >= threshold)
+                same = group[a] == group[b]
+                near = same & ((unit[:-step] * unit[step:]).sum(1) >= threshold)
                 low.append(np.stack([a[near], b[near]], 1))
+                if step == window:
+                    a, b = a[same & ~near], b[same & ~near]
+                    # The exponent of the keys' difference, so the bits up to the first in which they differ.
+                    bits = _KEY_BITS + 1 - np.frexp((keys[a] ^ keys[b]).astype(float))[1]
+                    missed[a] += (1 - agree**bits) / 2
+                    missed[b] += (1 - agree**bits) / 2
         pairs = np.concatenate(low) if low else np.empty((0, 2), int)
         root = np.arange(len(ids))
         while len(pairs) and (root[pairs[:, 0]] != root[pairs[:, 1]]).any():
@@ -68,7 +83,10 @@ def _window_links(threshold: float, window: int):
             np.minimum.at(root, pairs[:, 0], least)
             np.minimum.at(root, pairs[:, 1], least)
         tied = root != np.arange(len(ids))
-        return pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
+        links = pd.DataFrame({"a": ids[tied], "b": pd.array(ids[root[tied]], "Int64"), "group": group[tied], "missed": 0.0})
+        open_ = missed > 0
+        crowded = pd.DataFrame({"a": ids[open_], "b": pd.array([None] * open_.sum(), "Int64"), "group": group[open_], "missed": missed[open_]})
+        return pd.concat([links, crowded])
 
     return run
 
@@ -91,6 +109,21 @@ def _count_links(threshold: float):
     return run
 
 
+def _pass_links(vectors: DataFrame, passes: int, threshold: float, window: int, block: int, seed: int) -> DataFrame:
+    """What :func:`_window_links` finds in all blocks of ``passes`` passes."""
+    keys = vectors.select("id", "vector").mapInArrow(_keys(passes, seed), "id long, keys array<long>")
+    entries = keys.join(vectors.select("id", "kind"), "id").select("id", "kind", F.posexplode("keys").alias("pass", "key"))
+    ordered = with_position(entries, [F.col(c) for c in ("pass", "kind", "key", "id")], "place")
+    at = F.floor((F.col("place") - 1) / block).cast("long")
+    # The first rows of a block also close the windows of the block before.
+    blocks = F.when(((F.col("place") - 1) % block < window) & (at > 0), F.array(at - 1, at)).otherwise(F.array(at))
+    sorted_ = ordered.select("id", "place", "key", F.xxhash64("pass", "kind").alias("group"), F.explode(blocks).alias("block"))
+    found = sorted_.join(vectors.select("id", "vector"), "id").groupBy("block").applyInPandas(
+        _window_links(threshold, window), "a long, b long, group long, missed double"
+    )
+    return stored(found, "vector-links")
+
+
 def near_duplicate_vectors(
     rows: DataFrame, threshold: float = 0.93, window: int = 32, recall: float = 0.999, block: int = 2048, seed: int = 0
 ) -> DataFrame:
@@ -103,9 +136,11 @@ def near_duplicate_vectors(
     component, and those with a null label, link with nothing, nor do vectors
     of different lengths. Rows that repeat an id count as one vector.
 
-    The number of passes follows from the size of the largest label, so that a
-    pair at the threshold stands within a window of some pass with probability
-    ``recall``. Links are then counted between all vectors of a group, in
+    Passes go on until a pair at the threshold stands within a window of some
+    pass with probability ``recall``, on average over a label's vectors. The
+    first ones are as many as evenly spread vectors need; how crowded the windows
+    are is then measured on the keys, and labels whose vectors lie close
+    together get more. Links are then counted between all vectors of a group, in
     blocks, so counts do not depend on windows.
     """
     good = rows.where(usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
@@ -118,16 +153,24 @@ def near_duplicate_vectors(
     agree = (1 - math.acos(threshold) / math.pi) ** max(0.0, math.log2(largest / window))
     passes = max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(agree, 0.999))))
 
-    keys = vectors.select("id", "vector").mapInArrow(_keys(passes, seed), "id long, keys array<long>")
-    entries = keys.join(vectors.select("id", "kind"), "id").select("id", "kind", F.posexplode("keys").alias("pass", "key"))
-    ordered = with_position(entries, [F.col(c) for c in ("pass", "kind", "key", "id")], "place")
-    at = F.floor((F.col("place") - 1) / block).cast("long")
-    # The first rows of a block also close the windows of the block before.
-    blocks = F.when(((F.col("place") - 1) % block < window) & (at > 0), F.array(at - 1, at)).otherwise(F.array(at))
-    sorted_ = ordered.select("id", "place", F.xxhash64("pass", "kind").alias("group"), F.explode(blocks).alias("block"))
-    links = sorted_.join(vectors.select("id", "vector"), "id").groupBy("block").applyInPandas(
-        _window_links(threshold, window), "a long, b long"
-    )
+    sizes = vectors.groupBy("kind").agg(F.count(F.lit(1)).alias("size"))
+    rest, done, links, missed = vectors, 0, None, None
+    while True:
+        found = _pass_links(rest, passes, threshold, window, block, seed + done)
+        pairs = found.where("b is not null").select("a", "b")
+        links = pairs if links is None else links.union(pairs)
+        once = found.where("b is null").groupBy("a", "group").agg(F.least(F.sum("missed"), F.lit(1.0)).alias("m")).groupBy("a")
+        # A vector that no pass has shown to be crowded is missed by none.
+        now = once.agg(F.count(F.lit(1)).alias("n"), F.exp(F.sum(F.log("m"))).alias("m")).where(F.col("n") == passes).select(F.col("a").alias("id"), "m")
+        if missed is not None:
+            now = now.join(missed.withColumnRenamed("m", "before"), "id").select("id", (F.col("m") * F.col("before")).alias("m"))
+        missed = stored(now, "missed-chances")
+        open_ = missed.join(vectors.select("id", "kind"), "id").groupBy("kind").agg(F.sum("m").alias("m")).join(sizes, "kind")
+        open_ = stored(open_.where(F.col("m") > (1 - recall) * F.col("size")).select("kind"), "crowded-labels")
+        if open_.isEmpty():
+            break
+        done += passes
+        rest, passes = vectors.join(open_, "kind", "left_semi"), min(done, 64)
     groups = stored(connected_components(links), "vector-groups").withColumnRenamed("node", "id")
 
     parts = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))

@@ -195,3 +195,16 @@ def test_repeated_messages_stay_in_their_own_conversations(spark):
     got = quotes.link_quotations(spark.createDataFrame(rows, "message_id long, sent long, role string, text string")).collect()
     parents = {r.message_id: r.parent_id for r in got}
     assert parents == {10 * c + t: 10 * c + t - 1 if t else None for c in range(4) for t in range(3)} | {90: None, 91: None, 92: 90}
+
+
+def test_near_copies_within_a_crowded_label(spark):
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    base = unit(unit(rng.standard_normal(64)) + 0.45 * unit(rng.standard_normal((3000, 64))))
+    copies = unit(base[:300] + 0.35 * unit(rng.standard_normal((300, 64))))
+    made = np.concatenate([base, copies])
+    near = np.triu(made @ made.T >= 0.93, 1)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(made)], "vec_id long, embedding array<double>, label int")
+    group = {r.vec_id: r.component_id for r in vectors.near_duplicate_vectors(table, window=4).collect()}
+    pairs = np.argwhere(near)
+    assert len(pairs) > 200 and sum(group[a] == group[b] for a, b in pairs) >= 0.99 * len(pairs)
