@@ -103,15 +103,24 @@ def calibrate(graph: CentroidGraph, sample: np.ndarray, k: int, spread: float, r
     return float(np.quantile(np.concatenate(needed), recall)) * (1 + 1e-9)
 
 
-def _placer(graph: CentroidGraph, ratio: float, longest: float, asking: bool, per_shelf: int):
-    """Rows ``shelf, id, lists, vector`` for the lists that a vector is stored in, or that a query reads."""
+def _placer(graph: CentroidGraph, ratio: float, longest: float, asking: bool, per_shelf: int, least: int = 0):
+    """Rows ``shelf, id, lists, vector`` for the lists that a vector is stored in, or that a query reads.
+
+    These are the lists within the ratio, and the ``least`` nearest in any case.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 ids, vectors = part.column(0).to_numpy(), np.stack(part.column(1).to_numpy(zero_copy_only=False))
-                row, list_ = graph.within(_lifted(vectors, longest, asking), ratio)
+                lifted = _lifted(vectors, longest, asking)
+                row, list_ = graph.within(lifted, ratio)
+                if least:
+                    far = np.stack([np.linalg.norm(graph.centroids - v, axis=1) for v in lifted])
+                    read = far.argsort(1, kind="stable").argsort(1) < least
+                    read[row, list_] = True
+                    row, list_ = np.nonzero(read)
                 frame = pd.DataFrame({"row": row, "list": list_, "shelf": list_ // per_shelf})
                 shelves = frame.groupby(["row", "shelf"])["list"].agg(list).reset_index()
                 yield pa.RecordBatch.from_arrays(
@@ -181,7 +190,9 @@ def nearest(
     Centroids are fitted on a hash-chosen sample of about ``max_sample``
     vectors, or all if there are fewer, and every vector is indexed. The ratio
     of lists to read is set on that sample so that the lists hold ``recall`` of
-    the true neighbours; how much is read so follows from the data. Lists are
+    the true neighbours; how much is read so follows from the data. A query
+    whose lists hold fewer than ``k`` vectors reads further ones until it has
+    ``k`` or has read all. Lists are
     searched in blocks of bounded size, and long ones are split.
     """
     good = rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
@@ -203,11 +214,24 @@ def nearest(
     ratio = calibrate(graph, lifted, k, spread, recall)
     per_shelf = max(1, len(graph.centroids) * block // (2 * count))
 
-    place = lambda df, r, asking: df.select("id", "vector").mapInArrow(
-        _placer(graph, r, longest, asking, per_shelf), "shelf long, id long, lists array<long>, vector array<double>"
+    place = lambda df, r, asking, least=0: df.select("id", "vector").mapInArrow(
+        _placer(graph, r, longest, asking, per_shelf, least), "shelf long, id long, lists array<long>, vector array<double>"
     )
     held = stored(place(vectors, spread, False), "posting-lists")
-    asked = stored(place(vectors.where("asks"), ratio, True), "asked-lists")
+    asking, least, answers = vectors.where("asks"), 0, None
+    while True:
+        ranked = stored(_search(held, stored(place(asking, ratio, True, least), "asked-lists"), k, block), "neighbours")
+        full = ranked.where(F.col("rank") == min(k, count - 1)).select(F.col("query_id").alias("id"))
+        short = asking.join(full, "id", "left_anti")
+        if count == 1 or least >= len(graph.centroids) or short.isEmpty():
+            return ranked if answers is None else answers.union(ranked)
+        settled = ranked.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi")
+        answers = settled if answers is None else answers.union(settled)
+        asking, least = stored(short, "short-queries"), max(8, 8 * least)
+
+
+def _search(held: DataFrame, asked: DataFrame, k: int, block: int) -> DataFrame:
+    """The ``k`` best vectors for each query among the lists that it reads."""
     # One row per shelf, at most as many as there are centroids.
     parts = lambda df, name: df.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
     sizes = F.broadcast(parts(held, "held_parts").join(parts(asked, "asked_parts"), "shelf"))

@@ -208,3 +208,12 @@ def test_near_copies_within_a_crowded_label(spark):
     group = {r.vec_id: r.component_id for r in vectors.near_duplicate_vectors(table, window=4).collect()}
     pairs = np.argwhere(near)
     assert len(pairs) > 200 and sum(group[a] == group[b] for a, b in pairs) >= 0.99 * len(pairs)
+
+
+def test_every_query_gets_all_its_neighbours(spark):
+    # Two tight clusters, one with fewer vectors than a query asks for.
+    rng = np.random.default_rng(8)
+    made = np.concatenate([np.eye(8)[:1] + 0.001 * rng.standard_normal((12, 8)), np.eye(8)[1:2] + 0.001 * rng.standard_normal((800, 8))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, F.col("vec_id") < 20, k=20, list_size=8).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == {i: 20 for i in range(20)}
