@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shockpanel.sources.raw import read_table
 
-from . import bytepair, language, licenses, lines, mixing, neardup, neighbours, secrets, vectors
+from . import bytepair, filters, language, licenses, lines, mixing, neardup, neighbours, secrets, vectors
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +62,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one of every group of similar lines across all documents."""
     return lines.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what each of five text filters removes at every step of every order, per source."""
+    return filters.audit_text_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
