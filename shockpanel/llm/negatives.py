@@ -140,7 +140,7 @@ def _blocks_to_read(same: bool):
                 row, col = np.nonzero(reached)
                 found.append(pd.DataFrame({"id": part["id"].to_numpy()[row], "block": block[col]}))
         if not sum(map(len, found)):
-            return pd.DataFrame({"id": [], "shelf": [], "blocks": []})
+            return pd.DataFrame({"id": [], "shelf": [], "blocks": []}, dtype=object)
         found = pd.concat(found)
         found["shelf"] = found["block"] // _SHELF
         return found.groupby(["id", "shelf"])["block"].agg(list).reset_index(name="blocks")
