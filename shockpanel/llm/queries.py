@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shockpanel.sources.raw import read_table
 
-from . import bytepair, filters, language, licenses, lines, mixing, neardup, neighbours, secrets, vectors
+from . import bytepair, filters, language, licenses, lines, mixing, neardup, neighbours, passages, secrets, vectors
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +67,10 @@ def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Show what each of five text filters removes at every step of every order, per source."""
     return filters.audit_text_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Take passages of 200 bytes and more that occur several times out of all documents, and give a digest of the rest."""
+    left = passages.drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    size = F.col("n_removed") + F.length("kept")
+    return left.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

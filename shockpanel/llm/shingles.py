@@ -35,7 +35,7 @@ def _byte_values() -> np.ndarray:
 _BYTES = _byte_values()
 
 
-class _Powers:
+class Powers:
     """Powers of an odd number and of its inverse modulo 2^64, kept between chunks."""
 
     def __init__(self) -> None:
@@ -48,7 +48,7 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
-_powers = _Powers()
+powers = Powers()
 
 
 def _chunk_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -64,7 +64,7 @@ def _chunk_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np
         for _ in range(len(bounds) - 1):
             yield np.empty(0, np.uint64)
         return
-    up, down = _powers(len(data))
+    up, down = powers(len(data))
     words = mix(np.add.reduceat(values * up, starts) * down[starts])
     edges = np.searchsorted(starts, bounds)
     rolled = np.zeros(len(words), np.uint64)
@@ -80,11 +80,12 @@ def _chunk_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np
             yield np.empty(0, np.uint64)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted shingle set of each text of an Arrow column; null counts as empty.
+def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """An Arrow column of texts in pieces of about two megabytes of bytes.
 
-    Works through the column in pieces of about two megabytes, so memory
-    depends on the longest text, not on the batch.
+    Yields the number of the first text, the bytes, and where each text begins
+    in them, with the end of the last. A text is never divided, and null counts
+    as empty, so memory depends on the longest text, not on the batch.
     """
     column = texts.cast(pa.large_binary())
     ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
@@ -94,10 +95,16 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + _CHUNK_BYTES, "right")) - 1)
         to = min(to, len(column))
-        yield from _chunk_sets(data[ends[at] : ends[to]], ends[at : to + 1] - ends[at], width)
+        yield at, data[ends[at] : ends[to]], ends[at : to + 1] - ends[at]
         at = to
 
 
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The sorted shingle set of each text of an Arrow column; null counts as empty."""
+    for _, data, bounds in text_chunks(texts):
+        yield from _chunk_sets(data, bounds, width)
+
+
 def jaccard(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     """Sizes of the intersection and of the union of two sorted sets."""
     both = len(np.intersect1d(a, b, assume_unique=True))
