@@ -6,6 +6,7 @@ from .labels import (
     SECTOR_CLASSES,
     age_bucket,
     area_code,
+    comparable_name,
     region_name,
     sector_class,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "age_bucket",
     "area_code",
     "binary_percent",
+    "comparable_name",
     "exact_mean_2dp",
     "exact_percent",
     "in_window",

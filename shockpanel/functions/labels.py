@@ -61,6 +61,15 @@ def region_name(area: Column | str, rule: str = "scheduled") -> Column:
     raise ValueError(f"unknown rule {rule!r}")
 
 
+def comparable_name(name: Column | str) -> Column:
+    """A name as it is compared: no white space at its ends, lower case, umlauts written out."""
+    bare = F.regexp_replace(_col(name), rf"(?U)^{_ALL_WHITESPACE}+|{_ALL_WHITESPACE}+$", "")
+    plain = F.lower(bare)
+    for umlaut, written in (("ä", "ae"), ("ö", "oe"), ("ü", "ue")):
+        plain = F.replace(plain, F.lit(umlaut), F.lit(written))
+    return plain
+
+
 def area_code(area: Column | str) -> Column:
     """The code inside an area label: after the first ``<`` up to the next ``>``.
 

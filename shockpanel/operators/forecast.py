@@ -316,13 +316,19 @@ def _normal_quantile(p: float) -> float:
 
 
 def forecast_group(
-    pdf: pd.DataFrame, key: str, periods: int, level: float, changepoints: int = MAX_CHANGEPOINTS
+    pdf: pd.DataFrame,
+    key: str,
+    periods: int,
+    level: float,
+    changepoints: int = MAX_CHANGEPOINTS,
+    until: int | None = None,
 ) -> pd.DataFrame:
     """Fit one entity's changepoint trend and predict each of its years.
 
     ``pdf`` holds one entity's distinct ``(year, y)`` pairs with their count
     ``w``; a null ``y`` marks a year to predict without an observation. The
-    result has one row per distinct year plus ``periods`` future years.
+    result has one row per distinct year plus ``periods`` future years, or all
+    up to the year ``until`` where that is given.
     Historical years get the fitted trend with bounds of the observation
     noise, whose quantiles are known exactly; future years get simulated
     bounds that add possible slope changes to the noise.
@@ -345,7 +351,7 @@ def forecast_group(
     obs_years, y, w = obs_years[order], y[order], w[order]
     years_hist = np.unique(years_all)
     last = int(years_hist[-1])
-    future = np.arange(last + 1, last + periods + 1)
+    future = np.arange(last + 1, (last + periods if until is None else until) + 1)
     years = np.concatenate([years_hist, future])
     obs_days = _year_days(obs_years)
     start, span = obs_days[0], obs_days[-1] - obs_days[0]
@@ -366,25 +372,23 @@ def forecast_group(
     return pd.DataFrame({key: entity, "year": years, "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper})
 
 
-def forecast_changepoint(
+def changepoint_trends(
     series: DataFrame,
     key: str = "region",
     value: str = "total_employed",
     periods: int = 3,
     level: float = 0.95,
     changepoints: int = MAX_CHANGEPOINTS,
+    until: int | None = None,
 ) -> DataFrame:
-    """Changepoint-trend forecast of every entity in one grouped job.
+    """``key, year, yhat, yhat_lower, yhat_upper`` per distinct year, unrounded, from one grouped job.
 
     Repeated observations are counted before the shuffle, so a group holds
     one entity's distinct ``(year, value)`` pairs, however many copies a key
-    has; the weighted fit equals the fit of the repeated rows. Predictions
-    come back per distinct year and are joined to the calendar in the JVM,
-    where rounding and the forecast flag run too. Entities with fewer than
-    two non-null values give no rows, and rows without a year are left out.
-    ``changepoints`` is the most places at which a series' slope may change.
+    has; the weighted fit equals the fit of the repeated rows. Every entity is
+    forecast for ``periods`` years after its own last one, or up to the year
+    ``until``. Entities with fewer than two non-null values give no rows.
     """
-    series = _dated(series, key, value)
     key_type = series.schema[key].dataType.simpleString()
     out_schema = f"{key} {key_type}, year int, yhat double, yhat_lower double, yhat_upper double"
     pairs = (
@@ -394,7 +398,7 @@ def forecast_changepoint(
     )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return forecast_group(pdf, key, periods, level, changepoints)
+        return forecast_group(pdf, key, periods, level, changepoints, until)
 
     # Ship the fitting code with the task, so executors need only NumPy and
     # pandas, not this package.
@@ -405,7 +409,26 @@ def forecast_changepoint(
     # that adaptive execution would coalesce to.
     spark = series.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    fitted = pairs.repartition(tasks, key).groupBy(key).applyInPandas(fit, out_schema)
+    return pairs.repartition(tasks, key).groupBy(key).applyInPandas(fit, out_schema)
+
+
+def forecast_changepoint(
+    series: DataFrame,
+    key: str = "region",
+    value: str = "total_employed",
+    periods: int = 3,
+    level: float = 0.95,
+    changepoints: int = MAX_CHANGEPOINTS,
+) -> DataFrame:
+    """Changepoint-trend forecast of every entity, one row per calendar row.
+
+    Predictions come from :func:`changepoint_trends` per distinct year and are
+    joined to the calendar in the JVM, where rounding and the forecast flag run
+    too. Rows without a year are left out. ``changepoints`` is the most places
+    at which a series' slope may change.
+    """
+    series = _dated(series, key, value)
+    fitted = changepoint_trends(series, key, value, periods, level, changepoints)
     calendar = forecast_calendar(series, key, periods).select(key, "year")
     rounded = calendar.join(fitted, [key, "year"], "inner").select(
         "year",

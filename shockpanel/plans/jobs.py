@@ -16,7 +16,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analysis, audit, districts, forecast, lookups, quality, revisions, staging, trends
+from ..operators import analysis, audit, backtest, districts, forecast, lookups, quality, refreshes, revisions, staging, trends
 from ..operators.panel import build_panel, build_panel_both_rules, join_panel, legacy_panel, period_snapshot
 from ..operators.ranking import materialize
 from ..operators.scores import DEFAULT_MILESTONES, rebound_scores, recovery_scores
@@ -244,6 +244,10 @@ def region_label_map(spark: SparkSession, folder: str) -> DataFrame:
     return audit.region_label_map(read_raw_tables(spark, folder))
 
 
+def resolve_area_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.resolve_area_labels(read_raw_tables(spark, folder), read_table(spark, folder, "area_register"))
+
+
 def sector_label_classes(spark: SparkSession, folder: str) -> DataFrame:
     return audit.sector_label_classes(read_raw_tables(spark, folder).sector)
 
@@ -268,6 +272,11 @@ def validate_exports(spark: SparkSession, folder: str) -> DataFrame:
     return validate_export_files(read_table(spark, folder, "export_files"))
 
 
+def refresh_score_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which scores each monthly refresh over the folder's export files added or changed."""
+    return refreshes.score_changes(read_table(spark, folder, "export_files"))
+
+
 # Quality ---------------------------------------------------------------------------
 
 
@@ -295,6 +304,12 @@ def forecast_changepoint(spark: SparkSession, folder: str, periods: int = 3) ->
     return forecast.forecast_changepoint(panel_of(spark, folder), "region", "total_employed", periods)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, cutoff: int = 2022) -> DataFrame:
+    """How well the forecasts would have predicted the three years after ``cutoff``."""
+    panel = panel_of(spark, folder).select("region", "year", "total_employed")
+    return backtest.backtest(materialize(panel), cutoff)
+
+
 def publish_forecast(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Forecast every region in one grouped job and replace the forecast table."""
     store = _store(spark, store)

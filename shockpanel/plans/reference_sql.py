@@ -314,6 +314,27 @@ SELECT area, {_region()} AS region,
   count(*) AS rows
 FROM long_raw WHERE area IS NOT NULL GROUP BY area"""
 
+_BARE_NAME = "lower(regexp_replace({a}, '^" + _WS + "+|" + _WS + "+$', '', 'g'))"
+_SAME_NAME = f"replace(replace(replace({_BARE_NAME}, 'ä', 'ae'), 'ö', 'oe'), 'ü', 'ue')"
+
+RESOLVE_AREA_LABELS_SQL = f"""WITH{_LONG_RAW},
+labels AS (
+  SELECT area, count(*) AS rows, {_SAME_NAME.replace("{a}", "area")} AS name,
+    CASE WHEN strpos(area, '<') > 0 THEN split_part(substr(area, strpos(area, '<') + 1), '>', 1) END AS code
+  FROM long_raw WHERE area IS NOT NULL GROUP BY area),
+found AS (
+  SELECT l.*, c.area_code AS own_code, c.area_name AS own_name,
+    (SELECT count(*) FROM area_register r WHERE {_SAME_NAME.replace("{a}", "r.area_name")} = l.name) AS areas,
+    (SELECT min(r.area_code) FROM area_register r WHERE {_SAME_NAME.replace("{a}", "r.area_name")} = l.name) AS name_code
+  FROM labels l LEFT JOIN area_register c ON c.area_code = l.code),
+decided AS (
+  SELECT *, CASE WHEN code IS NOT NULL THEN CASE WHEN own_code IS NULL THEN 'unknown' ELSE 'code' END
+    WHEN areas = 0 THEN 'unknown' WHEN areas = 1 THEN 'name' ELSE 'ambiguous' END AS match
+  FROM found)
+SELECT d.area, d.rows, d.match, r.area_code, r.area_name
+FROM decided d LEFT JOIN area_register r
+  ON r.area_code = CASE d.match WHEN 'code' THEN d.own_code WHEN 'name' THEN d.name_code END"""
+
 SECTOR_LABEL_CLASSES_SQL = f"""
 SELECT sector_label, {SECTOR_SQL_CLASS} AS sql_class,
   CASE WHEN sector_label IS NULL THEN NULL ELSE {SECTOR_LEGACY_CLASS} END AS legacy_class,
@@ -716,6 +737,7 @@ ORACLES = {
     "drop_metadata_rows": DROP_METADATA_ROWS_SQL,
     "conflicting_raw_rows": CONFLICTING_RAW_ROWS_SQL,
     "region_label_map": REGION_LABEL_MAP_SQL,
+    "resolve_area_labels": RESOLVE_AREA_LABELS_SQL,
     "sector_label_classes": SECTOR_LABEL_CLASSES_SQL,
     "age_band_classes": AGE_BAND_CLASSES_SQL,
     "raw_input_audit": RAW_INPUT_AUDIT_SQL,

@@ -33,6 +33,7 @@ JOBS = {
     "drop_metadata_rows": jobs.drop_metadata_rows,
     "conflicting_raw_rows": jobs.conflicting_raw_rows,
     "region_label_map": jobs.region_label_map,
+    "resolve_area_labels": jobs.resolve_area_labels,
     "sector_label_classes": jobs.sector_label_classes,
     "age_band_classes": jobs.age_band_classes,
     "raw_input_audit": jobs.raw_input_audit,

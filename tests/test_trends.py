@@ -10,7 +10,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from shockpanel.operators import districts, revisions, trends
+from shockpanel.operators import audit, districts, revisions, trends
 from shockpanel.plans import jobs
 from shockpanel.sources.raw import AGE, SECTOR, TOTAL, RawTables
 from shockpanel.sources.tables import TableStore
@@ -119,3 +119,17 @@ def test_lookups_read_published_tables_only(spark, data_dir, tmp_root, monkeypat
         assert (one.region, one.recovery_score) == (r.region, r.recovery_score)
         assert jobs.region_forecast(spark, folder, r.area_name, store).first().forecast == r.forecast
     assert all(r.forecast == [] for r in first.values() if not r.region)
+
+
+def test_labels_find_their_registered_area(spark):
+    register = spark.createDataFrame(
+        [("X1", "Müllhöhe"), ("X2", "Twin "), ("X3", "twin"), ("X4", "Alone")], "area_code string, area_name string"
+    )
+    labels = {
+        "Anything <X1>": ("code", "X1", "Müllhöhe"), "Müllhöhe <X9>": ("unknown", None, None), "Alone <>": ("unknown", None, None),
+        "\tMUELLHÖHE ": ("name", "X1", "Müllhöhe"), "muellhoehe": ("name", "X1", "Müllhöhe"), " Twin": ("ambiguous", None, None),
+        "Mullhohe": ("unknown", None, None), "ALONE": ("name", "X4", "Alone"),
+    }
+    tables = raw(spark, total=[("2019", a, 1.0, None) for a in labels] + [(None, None, None, None)], age=[("Notes", "ALONE", "b", None, None)])
+    found = {r.area: (r.rows, r.match, r.area_code, r.area_name) for r in audit.resolve_area_labels(tables, register).collect()}
+    assert found == {a: (2 if a == "ALONE" else 1, *want) for a, want in labels.items()}
