@@ -38,23 +38,23 @@ def grams(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageFilters:
-    """Bit-sliced Bloom filters: bit ``i`` of every entry of ``table`` belongs to ``languages[i]``."""
+    """Bit-sliced Bloom filters: bit ``i`` of every row of ``table`` belongs to ``languages[i]``, 64 bits a word."""
 
     languages: list[str]
     table: np.ndarray
     false_rate: np.ndarray
 
     def containing(self, hashes: np.ndarray) -> np.ndarray:
-        """For each n-gram, the bits of all languages that contain it."""
-        size = np.uint64(len(self.table) - 1)
-        return self.table[hashes & size] & self.table[(hashes >> np.uint64(32)) & size]
+        """For each n-gram, the words with the bits of all languages that contain it."""
+        size, words = np.uint64(len(self.table) - 1), self.table.reshape(len(self.table), -1)
+        return words[hashes & size] & words[(hashes >> np.uint64(32)) & size]
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The language and the share of the text's n-grams that it explains."""
         if text is None or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         found = self.containing(grams(text))
-        hits = np.array([np.count_nonzero(found & np.uint64(1 << i)) for i in range(len(self.languages))])
+        hits = np.array([np.count_nonzero(found[:, i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.languages))])
         true = (hits - len(found) * self.false_rate) / (1 - self.false_rate)
         best = int(np.argmax(true))
         return self.languages[best], float(np.clip(true[best] / max(len(found), 1), 0, 1))
@@ -77,12 +77,12 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_grams: int = 40_000,
     Every language is learned from all its rows up to ``max_rows`` and from a
     hash-chosen sample of about that many beyond, however rare it is among the
     others. A language gets its ``max_grams`` most frequent n-grams, without
-    those seen once and those at least ten times as frequent in another
-    language. Up to 64 languages; without labelled rows nothing is learned and
-    every text is undetermined.
+    those at least ten times as frequent in another language, so one short text
+    is enough to know a language by. Without labelled rows nothing is learned
+    and every text is undetermined.
     """
     rows = labelled.select("lang", "text").where("lang is not null and text is not null")
-    # One entry per language, and the filters hold 64.
+    # One entry per language with many rows.
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().where(F.col("count") > max_rows).collect()}
     place = F.xxhash64("text") / F.lit(2.0**64) + 0.5
     share = F.lit(1.0)
@@ -94,7 +94,7 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_grams: int = 40_000,
     typical = (
         counts.withColumn("rate", rate)
         .withColumn("top", F.max("rate").over(Window.partitionBy("gram")))
-        .where("n > 1 and rate * 10 > top")
+        .where("rate * 10 > top")
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
         .where(F.col("place") <= max_grams)
         .select("lang", "gram")
@@ -103,14 +103,12 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_grams: int = 40_000,
     names = np.array(typical["lang"].to_pylist(), dtype=object)
     hashes = typical["gram"].to_numpy().view(np.uint64)
     languages = sorted(set(names))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; the filters hold 64")
     size = 1 << table_bits
-    table, false_rate = np.zeros(size, np.uint64), np.zeros(len(languages))
+    table, false_rate = np.zeros((size, -(-len(languages) // 64)), np.uint64), np.zeros(len(languages))
     for i, name in enumerate(languages):
         own = hashes[names == name]
         places = np.concatenate([own & np.uint64(size - 1), (own >> np.uint64(32)) & np.uint64(size - 1)])
-        table[places] |= np.uint64(1 << i)
+        table[places, i // 64] |= np.uint64(1 << i % 64)
         false_rate[i] = (len(np.unique(places)) / size) ** 2
     return LanguageFilters(languages, table, false_rate)
 
@@ -143,7 +141,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters | None = None)
 
     Without ``filters`` they are learned from the documents' own ``text`` and
     ``lang``, leaving out the held-out fifth. Neither ``lang`` nor any other
-    column than ``text`` decides a prediction. Repeated rows give repeated rows.
+    column than ``text`` decides a prediction. Repeated rows give repeated rows,
+    and an empty table an empty result.
     """
     filters = filters or train(docs.where(~held_out(F.col("doc_id"))))
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language(F.col("text"), filters).alias("found"))

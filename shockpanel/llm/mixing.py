@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import free_name, stored
@@ -18,27 +20,29 @@ def tempered_weights(docs: DataFrame, power: float = 0.7, source: str = "source"
 
 
 def _repetition_rates(docs: DataFrame, weights: DataFrame, epochs: float, source: str, text: str) -> DataFrame:
-    """Per source the target repetition rate and the Poisson distribution function up to one."""
+    """Per source the target repetition rate and the Poisson distribution function, from the count ``least`` on."""
     sizes = docs.groupBy(F.col(source).alias("source")).agg(
         F.sum(F.coalesce(F.length(text), F.lit(0)).cast("double")).alias("size")
     )
     known = stored(sizes.join(weights.toDF("s", "weight"), F.col("source").eqNullSafe(F.col("s"))).where("weight > 0 and size > 0").drop("s"), "source-sizes")
     total = known.agg(F.sum("size").alias("all"), F.sum("weight").alias("mass")).first()
     rate = F.lit(epochs * (total["all"] or 0.0)) * F.col("weight") / F.lit(total["mass"] or 1.0) / F.col("size")
-    # log P(k) = k log(rate) - rate - log(k!), summed until the rest is below double precision.
-    last = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 30).cast("int")
-    start = F.struct((-F.col("rate")).alias("log_p"), F.array(F.exp(-F.col("rate"))).alias("cdf"))
+    # Far from the mean, what is left of the distribution is below double precision.
+    reach = 12 * F.sqrt("rate") + 30
+    counts = F.sequence(F.greatest(F.lit(0), F.floor(F.col("rate") - reach)), F.ceil(F.col("rate") + reach))
+    each = known.withColumn("rate", rate).select("source", "rate", F.explode(counts).alias("k"))
+    chance = F.exp(F.col("k") * F.log("rate") - F.col("rate") - _log_factorial("k"))
+    upto = F.sum(chance).over(Window.partitionBy("source").orderBy("k"))
+    return each.withColumn("upto", upto).groupBy(F.col("source").alias("rate_source"), "rate").agg(
+        F.min("k").alias("least"), F.array_sort(F.collect_list("upto")).alias("cdf")
+    )
 
-    def add(state, k):
-        log_p = state["log_p"] + F.log("rate") - F.log(k.cast("double"))
-        return F.struct(
-            log_p.alias("log_p"),
-            F.concat(state["cdf"], F.array(F.element_at(state["cdf"], -1) + F.exp(log_p))).alias("cdf"),
-        )
 
-    return known.withColumn("rate", rate).select(
-        F.col("source").alias("rate_source"), "rate", F.aggregate(F.sequence(F.lit(1), last), start, add)["cdf"].alias("cdf")
-    )
+def _log_factorial(column: str) -> Column:
+    """The logarithm of a whole number's factorial; above 20 by Stirling's series, which is exact to 15 digits there."""
+    k = F.greatest(F.col(column), F.lit(1)).cast("double")
+    series = k * F.log(k) - k + F.log(2 * math.pi * k) / 2 + 1 / (12 * k) - 1 / (360 * k**3) + 1 / (1260 * k**5)
+    return F.when(F.col(column) <= 20, F.log(F.factorial(F.least(F.col(column), F.lit(20)).cast("int")).cast("double"))).otherwise(series)
 
 
 def mix_sources(
@@ -72,7 +76,7 @@ def mix_sources(
     uniform = (F.shiftrightunsigned(key, 11) + 0.5) / float(2**53)
     row = docs.select(F.struct("*").alias("doc"), F.col(source).alias("doc_source"), uniform.alias("u"))
     counted = row.join(rates, F.col("doc_source").eqNullSafe(F.col("rate_source"))).select(
-        "doc", F.size(F.filter("cdf", lambda p: p <= F.col("u"))).alias("copies")
+        "doc", (F.col("least") + F.size(F.filter("cdf", lambda p: p <= F.col("u")))).cast("int").alias("copies")
     )
     copies = counted.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     place = F.xxhash64(F.lit(seed + 1), F.col(f"doc.{id_column}"), F.col(f"doc.{text}"), "copy")

@@ -207,7 +207,7 @@ def nearest(
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     share = min(1.0, max_sample / count)
-    picked = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < max(1, int(share * 1_000_000))).orderBy("id")
+    picked = vectors.where(F.xxhash64("id") / F.lit(2.0**64) + 0.5 <= share).orderBy("id")
     sample = [r["vector"] for r in picked.select("vector").collect()] or [vectors.first()["vector"]]
     lifted = _lifted(np.array(sample), longest, asking=False)
     graph = build_graph(lifted, max(1, min(count // list_size, len(lifted) // 16)))

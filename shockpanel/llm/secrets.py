@@ -101,7 +101,7 @@ def weak_labels(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
     every assignment with a digit is a secret.
     """
     share = min(1.0, max_docs / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = docs.where(F.xxhash64("text") / F.lit(2.0**64) + 0.5 <= share)
     value = lambda s: F.coalesce(F.nullif(F.regexp_extract(s["value"], ASSIGN, 2), F.lit("")), s["value"])
     secret = sample.select(F.explode(F.transform(base_spans(F.col("text")), value)).alias("token"), F.lit(True).alias("secret"))
     words = F.regexp_extract_all("text", F.lit(r"[A-Za-z_]{5,}"), F.lit(0))

@@ -217,3 +217,35 @@ def test_every_query_gets_all_its_neighbours(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
     got = neighbours.nearest(table, F.col("vec_id") < 20, k=20, list_size=8).groupBy("query_id").count().collect()
     assert {r.query_id: r["count"] for r in got} == {i: 20 for i in range(20)}
+
+
+def test_two_hundred_languages_are_known_from_one_short_text_each(spark):
+    rng = random.Random(4)
+    words = {f"l{i}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for i in range(200)}
+    labelled = [(" ".join(w), lang) for lang, w in words.items()]
+    filters = language.train(spark.createDataFrame([*labelled, (None, "l0"), ("text", None)], "text string, lang string"))
+    assert len(filters.languages) == 200
+    assert all(filters.identify(" ".join(rng.sample(w, 8)))[0] == lang for lang, w in words.items())
+
+
+def test_copies_follow_the_inverse_distribution(spark):
+    """Rates from a fraction to a million, against the distribution summed term by term."""
+    from math import exp, lgamma, log
+
+    sizes = {"low": 3000, "high": 3, "huge": 1}
+    docs = documents(spark, ["x" * 10] * sum(sizes.values()), lambda i: "low" if i < 3000 else "high" if i < 3003 else "huge")
+    weights = spark.createDataFrame([("low", 1.0), ("high", 0.3), ("huge", 9.0)], "source string, weight double")
+    rates = mixing._repetition_rates(docs, weights, 40.0, "source", "text").collect()
+    total = 40.0 * sum(sizes.values()) / 10.3
+    for row in rates:
+        rate = total * {"low": 1.0, "high": 0.3, "huge": 9.0}[row.rate_source] / sizes[row.rate_source]
+        assert row.rate == pytest.approx(rate)
+        upto, wanted = 0.0, []
+        for k in range(row.least, row.least + len(row.cdf)):
+            upto += exp(k * log(rate) - rate - lgamma(k + 1))
+            wanted.append(upto)
+        assert np.allclose(row.cdf, wanted, atol=1e-9) and row.cdf[-1] == pytest.approx(1, abs=1e-8)
+    copies = {r.source: r["count"] for r in mixing.mix_sources(docs, weights, 40.0).groupBy("source").count().collect()}
+    for row in rates:
+        mean = row.rate * sizes[row.rate_source]
+        assert abs(copies[row.rate_source] - mean) < 6 * mean**0.5
