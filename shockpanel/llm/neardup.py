@@ -64,17 +64,17 @@ def _comparer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _shared_values(classes: DataFrame, least: float) -> DataFrame:
-    """Rows ``doc, value, held`` for each class's rarest retained values, where other classes hold them too.
+    """Rows ``doc, n_shingles, value, held`` for each class's rarest retained values, where other classes hold them too.
 
     Two sketches that have the share ``least`` of their values in common also
     have one in common among the rarest ``1 - least`` and one more of each.
     """
-    entries = classes.select(F.col("rep").alias("doc"), F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    entries = classes.select(F.col("rep").alias("doc"), "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     held = entries.groupBy("value").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    lists = entries.join(held, "value").groupBy("doc", "size").agg(F.sort_array(F.collect_list(F.struct("held", "value"))).alias("shared"))
+    lists = entries.join(held, "value").groupBy("doc", "n_shingles", "size").agg(F.sort_array(F.collect_list(F.struct("held", "value"))).alias("shared"))
     # Values that no other class holds are the rarest of all.
     rarest = F.floor(F.col("size") * (1 - least) + 1e-6).cast("int") + 1 - (F.col("size") - F.size("shared"))
-    return stored(lists.select("doc", F.inline(F.slice("shared", F.lit(1), F.greatest(rarest, F.lit(0))))), "shared-values")
+    return stored(lists.select("doc", "n_shingles", F.inline(F.slice("shared", F.lit(1), F.greatest(rarest, F.lit(0))))), "shared-values")
 
 
 def _pairs_to_centres(shared: DataFrame) -> DataFrame:
@@ -85,13 +85,17 @@ def _pairs_to_centres(shared: DataFrame) -> DataFrame:
     return shared.join(centres, "value").where("doc != b").select(F.col("doc").alias("a"), "b").distinct()
 
 
-def _open_pairs(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """All pairs of a list's members that ``links`` do not tie together: distinct ``a, b``."""
+def _open_pairs(shared: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of a list's members that ``links`` do not tie together: distinct ``a, b``.
+
+    Sets whose sizes differ too much to reach the threshold are not paired.
+    """
     groups = connected_components(links).withColumnRenamed("node", "doc")
-    grouped = shared.join(groups, "doc", "left").select("value", "doc", F.coalesce("component", "doc").alias("group"))
+    grouped = shared.join(groups, "doc", "left").select("value", "doc", "n_shingles", F.coalesce("component", "doc").alias("group"))
     mixed = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     rest = stored(grouped.join(mixed.select("value"), "value"), "open-lists")
-    pairs = rest.toDF("value", "a", "group_a").join(rest.toDF("value", "b", "group_b"), "value").where("group_a < group_b")
+    pairs = rest.toDF("value", "a", "size_a", "group_a").join(rest.toDF("value", "b", "size_b", "group_b"), "value").where("group_a < group_b")
+    pairs = pairs.where(F.least("size_a", "size_b") >= (threshold - 1e-9) * F.greatest("size_a", "size_b"))
     return pairs.select("a", "b").distinct()
 
 
@@ -153,8 +157,8 @@ def near_duplicates(
         docs.mapInArrow(_sketcher(width, k), "doc_id long, n_shingles long, mark binary, sketch array<long>"), "sketches"
     )
     known = profiles.where("doc_id is not null and mark is not null")
-    classes = stored(known.groupBy("mark").agg(F.min(F.struct("doc_id", "sketch")).alias("r")).select(
-        "mark", F.col("r.doc_id").alias("rep"), "r.sketch"), "classes")
+    classes = stored(known.groupBy("mark").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("r")).select(
+        "mark", F.col("r.doc_id").alias("rep"), "r.n_shingles", "r.sketch"), "classes")
     one_each = classes.dropDuplicates(["rep"])
     similar = F.col("shared") * share.denominator >= F.col("united") * share.numerator
 
@@ -170,7 +174,7 @@ def near_duplicates(
         missed = tested.where(~similar).join(nearest, "b").where("a != c").select("a", F.col("c").alias("b")).distinct()
         tested = stored(_compare(_likely(missed, one_each, k, least), texts, width), "compared")
         links = links.union(tested.where(similar).select("a", "b"))
-    rest = stored(_likely(_open_pairs(shared, links), one_each, k, least), "likely-pairs")
+    rest = stored(_likely(_open_pairs(shared, links, threshold), one_each, k, least), "likely-pairs")
     links = links.union(stored(_compare(rest, _texts(docs, rest), width), "compared").where(similar).select("a", "b"))
 
     same_set = known.join(classes.select("mark", "rep"), "mark").where("doc_id != rep").select("doc_id", "rep")
