@@ -220,6 +220,30 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     return run(text)
 
 
+def encode_and_prove(text: Column, ranks: dict[bytes, int]) -> Column:
+    """A struct of the ``ids`` of each text, as :func:`encode` gives them, and whether they decode to it.
+
+    Both happen in one worker, which holds the vocabulary once. A null text counts as empty.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("struct<ids: binary, decodes: boolean>")
+    def run(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = BytePairEncoder(shared.value), _token_list(shared.value)
+        try:
+            for texts in column:
+                ids, proofs = [], []
+                for text in texts:
+                    text = text.as_py() or ""
+                    ids.append(encoder.encode(text))
+                    proofs.append("".join(decode_stream(_parts(ids[-1]), tokens)) == text)
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(proofs, pa.bool_())], ["ids", "decodes"])
+        finally:
+            encoder.restart()
+
+    return run(text)
+
+
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The text of ids packed as by :func:`encode`; null gives an empty text."""
     shared = SparkSession.active().sparkContext.broadcast(ranks)

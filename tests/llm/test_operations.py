@@ -100,7 +100,7 @@ def test_rare_languages_are_learned_from_large_tables(spark):
 def test_pipeline_tokens_decode_to_the_text(spark, monkeypatch):
     docs = documents(spark, ["It's 42  km 🙂", "", None])
     assert [r.decodes for r in corpus_pipeline.tokens(spark, docs, "").orderBy("doc_id").collect()] == [True, True, True]
-    monkeypatch.setattr(bytepair, "decode", lambda ids, ranks: F.lit("other"))
+    monkeypatch.setattr(bytepair, "decode_stream", lambda parts, tokens: iter(["other"]))
     assert not any(r.decodes for r in corpus_pipeline.tokens(spark, docs, "").collect())
 
 
