@@ -48,9 +48,9 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     give the text back, where a null text counts as empty.
     """
     ranks = bytepair.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    ids = docs.select("doc_id", "source", "text", bytepair.encode(F.col("text"), ranks).alias("ids"))
-    whole = bytepair.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", whole.alias("decodes"))
+    coded = docs.select("doc_id", "source", bytepair.encode_and_prove(F.col("text"), ranks).alias("coded"))
+    size = (F.length("coded.ids") / 4).cast("long")
+    return coded.select("doc_id", "source", size.alias("n_tokens"), "coded.ids", "coded.decodes")
 
 
 STAGES = [
