@@ -54,7 +54,8 @@ class _State(dict):
 class BytePairEncoder:
     """Encodes pieces of text with one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], max_states: int = _MAX_STATES) -> None:
+        self.max_states = max_states
         self.ranks = ranks
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
@@ -148,7 +149,7 @@ class BytePairEncoder:
         key = (last, tail[len(tail) - open_[0][0] :], open_)
         target = self.states.get(key)
         if target is None:
-            if len(self.states) >= _MAX_STATES:
+            if len(self.states) >= self.max_states:
                 self.restart()
             target = self.states[key] = _State(*key)
         state[byte] = step = (target, self._pack(found[:sure]) if sure else b"")
@@ -220,16 +221,17 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     return run(text)
 
 
-def encode_and_prove(text: Column, ranks: dict[bytes, int]) -> Column:
+def encode_and_prove(text: Column, ranks: dict[bytes, int], max_states: int = 100_000) -> Column:
     """A struct of the ``ids`` of each text, as :func:`encode` gives them, and whether they decode to it.
 
     Both happen in one worker, which holds the vocabulary once. A null text counts as empty.
+    ``max_states`` bounds the memory of a worker and changes only the speed.
     """
     shared = SparkSession.active().sparkContext.broadcast(ranks)
 
     @F.arrow_udf("struct<ids: binary, decodes: boolean>")
     def run(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, tokens = BytePairEncoder(shared.value), _token_list(shared.value)
+        encoder, tokens = BytePairEncoder(shared.value, max_states), _token_list(shared.value)
         try:
             for texts in column:
                 ids, proofs = [], []
