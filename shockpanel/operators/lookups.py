@@ -80,3 +80,16 @@ def area_lookups(register: DataFrame, scores: DataFrame, forecast: DataFrame) ->
         .join(answers, "_name", "left")
         .select("area_code", "area_name", *(F.col(f"_s.{c}").alias(c) for c in columns), F.coalesce("forecast", none).alias("forecast"))
     )
+
+
+def region_answers(scores: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Recovery, shock and forecast for every region that the scores or the forecast name.
+
+    Each region gets the answers of :func:`region_recovery` and
+    :func:`region_forecast` for its name: nulls without a score row, and an
+    empty list without forecast rows.
+    """
+    names = scores.select("region").union(forecast.select("region")).where("region is not null").distinct()
+    asked = names.select(F.col("region").alias("area_code"), F.col("region").alias("area_name"))
+    answers = area_lookups(asked, scores, forecast)
+    return answers.select(F.col("area_name").alias("region"), "recovery_score", "shock_magnitude", "forecast")

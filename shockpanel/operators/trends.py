@@ -12,6 +12,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ranking import materialize
+
 PREDICTORS = ("old_age_dependency_ratio", "manufacturing_share", "healthcare_share")
 _WHOLE = "decimal(38,0)"
 
@@ -110,3 +112,37 @@ def pre_shock_trend_gap(panel: DataFrame, shock_year: int = 2020) -> DataFrame:
         (F.col("top").cast("double") / F.col("bottom").cast("double")).alias("expected"),
         F.when((F.col("top") > 0) & F.col("actual").isNotNull(), F.when(gap < 0, -hundredths).otherwise(hundredths) / F.lit(100.0)).alias("gap_percent"),
     )
+
+
+def ageing_gap_by_year(panel: DataFrame, base_year: int = 2019) -> DataFrame:
+    """How employment growth since ``base_year`` falls with the old-age dependency ratio, year by year.
+
+    For every year a straight line is fitted through one point per region: its
+    dependency ratio in the base year, and 100 times the logarithm of its
+    employment relative to the base year. A slope of -0.5 says that regions with
+    a ratio one point higher have about half a percent less employment. Returns
+    ``year, regions, slope, std_error``. Employment is a year's largest total;
+    regions count where it is above 0 in both years and the ratio is known.
+    The slope is null if all ratios are equal, the error also below three
+    regions.
+    """
+    yearly = panel.groupBy("region", "year").agg(F.max("total_employed").alias("employed"), F.max("old_age_dependency_ratio").alias("ratio"))
+    in_base = lambda c: F.max(F.when(F.col("year") == base_year, F.col(c))).over(Window.partitionBy("region"))
+    growth = yearly.where("region is not null and employed > 0").withColumns({"before": in_base("employed"), "x": in_base("ratio")})
+    points = materialize(growth.where("before > 0 and x is not null").select("year", "x", (100 * F.log(F.col("employed") / F.col("before"))).alias("y")))
+    lines = points.groupBy("year").agg(
+        F.count(F.lit(1)).alias("regions"),
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
+        F.when(F.min("x") < F.max("x"), F.regr_slope("y", "x")).alias("slope"),
+    )
+    # The errors are summed around each year's line: differences of large sums would lose their digits.
+    x = F.col("x") - F.col("mean_x")
+    left = F.col("y") - F.col("mean_y") - F.col("slope") * x
+    variance = F.sum(left * left) / (F.col("regions") - 2) / F.sum(x * x)
+    return (
+        points.join(lines, "year")
+        .groupBy("year", "regions", "slope")
+        .agg(F.when((F.col("regions") > 2) & F.col("slope").isNotNull(), F.sqrt(variance)).alias("std_error"))
+        .select(F.col("year").cast("int").alias("year"), "regions", "slope", "std_error")
+    )

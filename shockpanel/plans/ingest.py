@@ -16,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import forecast, quality, staging
+from ..operators import forecast, lookups, quality, staging
 from ..operators.panel import join_panel
 from ..operators.scores import recovery_scores
 from ..sources.exports import EXPORT_COLUMNS, as_raw_table, read_export_folder, read_sample_csv, sample_rows
 from ..sources.raw import KINDS, RawTables, conform
 from ..sources.tables import TableStore
-from .jobs import FORECAST_TABLE, PANEL_TABLE, SCORES_TABLE, STAGING_VIEWS
+from .jobs import FORECAST_TABLE, PANEL_TABLE, SCORES_TABLE, STAGING_VIEWS, publish_forecast, publish_scores
 
 EXPORT_ROWS_TABLE = "export_rows"
 
@@ -79,3 +79,18 @@ def monthly_refresh(spark: SparkSession, folder: str, store: TableStore | None =
     return spark.createDataFrame(results, checks.schema).select(
         "check", "violations", F.col("passed").cast("boolean")
     )
+
+
+def lookups_after_refresh(spark: SparkSession, folder: str, exports: str, store: TableStore | None = None) -> DataFrame:
+    """What lookups answer for every region once a refresh has run over published tables.
+
+    Scores and forecast are first published from the raw tables of ``folder``;
+    then the refresh loads the export files below ``exports`` into the same
+    store. Scores are always the refresh's own. Where one of its checks fails it
+    writes no forecast, so the earlier one goes on answering.
+    """
+    store = store or TableStore(spark)
+    publish_scores(spark, folder, store)
+    publish_forecast(spark, folder, store)
+    monthly_refresh(spark, exports, store)
+    return lookups.region_answers(store.read(SCORES_TABLE), store.read(FORECAST_TABLE))

@@ -16,12 +16,27 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analysis, audit, backtest, districts, forecast, lookups, quality, refreshes, revisions, staging, trends
+from ..operators import (
+    analysis,
+    audit,
+    backtest,
+    cleaning,
+    districts,
+    forecast,
+    lookups,
+    outlook,
+    peers,
+    quality,
+    refreshes,
+    revisions,
+    staging,
+    trends,
+)
 from ..operators.panel import build_panel, build_panel_both_rules, join_panel, legacy_panel, period_snapshot
 from ..operators.ranking import materialize
 from ..operators.scores import DEFAULT_MILESTONES, rebound_scores, recovery_scores
 from ..sources.exports import validate_export_files
-from ..sources.raw import read_raw_tables, read_table
+from ..sources.raw import AGE, KINDS, read_raw_tables, read_table, table_path
 from ..sources.tables import TableStore
 
 PANEL_TABLE = "transformed_labour"
@@ -29,6 +44,9 @@ SCORES_TABLE = "recovery_scores"
 FORECAST_TABLE = "model_output"
 SETTLED_TABLE = "settled_cells"
 UNDECIDED_TABLE = "undecided_rows"
+CLEAN_CELLS_TABLE = "clean_cells"
+CLEAN_SCORES_TABLE = "clean_area_scores"
+REJECTED_TABLE = "rejected_rows"
 STAGING_VIEWS = ("stg_total_employment", "stg_sector_employment", "stg_age_demographics")
 
 
@@ -216,6 +234,34 @@ def pre_shock_trend_gap(spark: SparkSession, folder: str, shock_year: int = 2020
     return trends.pre_shock_trend_gap(panel_of(spark, folder), shock_year)
 
 
+def ageing_gap_by_year(spark: SparkSession, folder: str, base_year: int = 2019) -> DataFrame:
+    return trends.ageing_gap_by_year(panel_of(spark, folder), base_year)
+
+
+def peer_recovery(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return peers.peer_recovery(recovery_scores(panel_of(spark, folder)), k)
+
+
+def dependency_outlook(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    return outlook.dependency_outlook(revisions.cell_rows(read_raw_tables(spark, folder), kinds=(AGE,)), year)
+
+
+def clean_area_scores(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Score every registered area from settled cells, and write down which rows were left out.
+
+    Writes the scores, and to a table of their own the rows whose label no
+    registered area has and those of undecided cells.
+    """
+    store = _store(spark, store)
+    register = read_table(spark, folder, "area_register")
+    rows = cleaning.registered_rows(read_raw_tables(spark, folder), register)
+    known = rows.where("area is not null")
+    cells = store.replace(CLEAN_CELLS_TABLE, revisions.settle_cells(known), partition_by=["source"])
+    store.replace(REJECTED_TABLE, rows.where("area is null").unionByName(revisions.undecided_rows(known, cells)))
+    scores = recovery_scores(build_panel(cleaning.settled_tables(cells, register)))
+    return store.replace(CLEAN_SCORES_TABLE, cleaning.named_scores(scores, register))
+
+
 # Audits of the raw input --------------------------------------------------------
 
 
@@ -323,9 +369,9 @@ def forecast_quality_checks(spark: SparkSession, folder: str, store: TableStore
 def _published(spark: SparkSession, folder: str, table: str, store: TableStore | None) -> DataFrame:
     """Published scores or forecasts, for lookups; published first where the store has none.
 
-    By default each input folder has a store of its own, so answers for one
-    input never come from another, nor from tables that another job replaced.
-    They stay as published until someone publishes to that store again.
+    By default each state of the input has a store of its own, so answers for
+    one input never come from another, nor from tables that another job replaced,
+    and changed raw tables are published anew.
     """
     store = store or lookup_store(spark, folder)
     if not store.holds(table):
@@ -334,8 +380,16 @@ def _published(spark: SparkSession, folder: str, table: str, store: TableStore |
 
 
 def lookup_store(spark: SparkSession, folder: str) -> TableStore:
-    """The store that lookups over the tables of ``folder`` read."""
-    return TableStore(spark, f"{TableStore(spark).root}/lookups-{sha256(folder.rstrip('/').encode()).hexdigest()[:16]}")
+    """The store that lookups over the tables of ``folder`` read, as these tables are now.
+
+    Its name comes from the raw files' paths, sizes and times, taken from their
+    listing; no file is opened.
+    """
+    files = spark.read.format("binaryFile").load([table_path(folder, k.table) for k in KINDS])
+    seen = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    state = files.agg(F.count(F.lit(1)), F.sum(seen)).first()
+    key = sha256(f"{folder.rstrip('/')} {state[0]} {state[1]}".encode()).hexdigest()[:16]
+    return TableStore(spark, f"{TableStore(spark).root}/lookups-{key}")
 
 
 def list_regions(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
