@@ -1,8 +1,9 @@
 """Two-region sample data for golden tests, built row by row.
 
-The figures are the two-region sample of the statistics portal (persons in
-thousands) for 2013 to 2025, laid out here as the expected panel: year,
-total, manufacturing, healthcare, under 15, working age, over 65.
+The yearly figures are public statistics of two regions for 2013 to 2025, laid
+out here as the expected panel: year, total, manufacturing, healthcare, under
+15, working age, over 65. How the working age divides into bands is made up for
+the tests.
 """
 
 from __future__ import annotations

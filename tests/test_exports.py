@@ -61,8 +61,8 @@ def test_load_replaces_and_rerun_does_not_append(spark, tmp_root):
 def test_sample_csv_round_trip(spark, tmp_root):
     # Made-up sample rows, including a footer row and a starred year.
     rows = [
-        ("Persons in Thousand", "2025", "Burgenland <AT11>", "Employed", "139.4", "", ""),
-        ("Persons in Thousand", "2019*", "Burgenland <AT11>", "Employed", "136.6", "p", ""),
+        ("Persons in Thousand", "2025", "Obertal <QZ2>", "Employed", "41.5", "", ""),
+        ("Persons in Thousand", "2019*", "Obertal <QZ2>", "Employed", "40.2", "p", ""),
         ("Source: made up, for tests", "", "", "", "", "", ""),
     ]
     path = os.path.join(tmp_root, "total.csv")
@@ -73,8 +73,8 @@ def test_sample_csv_round_trip(spark, tmp_root):
     store = TableStore(spark, os.path.join(tmp_root, "tables"))
     out = list(tuple(r) for r in ingest_sample_files(spark, {"total": path}, store).collect())
     assert sorted(out, key=repr) == sorted([
-        ("total", "2025", "Burgenland <AT11>", None, 139.4),
-        ("total", "2019*", "Burgenland <AT11>", None, 136.6),
+        ("total", "2025", "Obertal <QZ2>", None, 41.5),
+        ("total", "2019*", "Obertal <QZ2>", None, 40.2),
         ("total", None, None, None, None),
     ], key=repr)
     assert store.read("raw_total_employment").count() == 3
