@@ -7,7 +7,8 @@ directory, which on a cluster points at shared storage.
 
 Replacing writes the new rows to a folder of their own and then adds one row
 to the table ``table_versions`` that names this folder as the current version.
-A job that stops at any moment before that row is written leaves the old
+This row has a folder of its own as well, since a write that ends clears the
+temporary files of its folder, those of other running writes included. A job that stops at any moment before that row is written leaves the old
 version in place, a table can be rebuilt from itself, and running readers keep
 the version they began with. Old versions are never removed here.
 """
@@ -38,7 +39,7 @@ class TableStore:
     def _latest(self, name: str) -> tuple[int, str | None]:
         """Number and folder name of the current version, ``(0, None)`` where the table was never replaced."""
         try:
-            log = self.spark.read.schema(_VERSIONS).parquet(self.path(VERSIONS_TABLE))
+            log = self.spark.read.schema(_VERSIONS).option("recursiveFileLookup", "true").parquet(self.path(VERSIONS_TABLE))
         except AnalysisException:  # nothing was replaced in this store yet
             return 0, None
         last = log.where(F.col("name") == name).agg(F.max(F.struct("number", "version")).alias("last")).first()["last"]
@@ -53,7 +54,7 @@ class TableStore:
         version = f"version-{uuid.uuid4().hex}"
         df.write.partitionBy(*(partition_by or [])).parquet(f"{self.path(name)}/{version}")
         row = self.spark.createDataFrame([(name, self._latest(name)[0] + 1, version)], _VERSIONS)
-        row.coalesce(1).write.mode("append").parquet(self.path(VERSIONS_TABLE))
+        row.coalesce(1).write.parquet(f"{self.path(VERSIONS_TABLE)}/{version}")
         stored = self.spark.read.parquet(f"{self.path(name)}/{version}").select(*df.columns)
         return self.expose(name, stored)
 
