@@ -8,8 +8,8 @@ Two trend models are offered:
 * :func:`forecast_changepoint` fits a piecewise-linear trend with automatic
   changepoints by posterior mode (normal priors on slope and offset, a
   Laplace prior on slope changes, half-normal on the noise) and simulates
-  future slope changes for the interval. Each entity is one group of a
-  single ``applyInPandas`` job, seeded from a stable hash of its key, so the
+  future slope changes for the interval. Each task fits many entities
+  together, each seeded from a stable hash of its key, so the
   result depends neither on row order nor on partitioning.
 
 Both emit one row per calendar row: every observed row of the entity, repeats
@@ -24,9 +24,11 @@ import functools
 import math
 import sys
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -183,84 +185,117 @@ CHANGEPOINT_RANGE = 0.8
 MAX_CHANGEPOINTS = 25  # the published model's default
 MAX_ITERATIONS = 100_000  # far above what a fit needs; reaching it is an error
 SAMPLES = 1000
+SERIES_AT_ONCE = 5000  # fitted together by a task
 
 
 def _design(t: np.ndarray, cps: np.ndarray) -> np.ndarray:
-    """Columns: t, 1, and max(t - s_j, 0) for each changepoint s_j."""
-    hinge = np.maximum(t[:, None] - cps[None, :], 0.0) if cps.size else np.zeros((t.size, 0))
-    return np.column_stack([t, np.ones_like(t), hinge])
+    """Columns: t, 1, and max(t - s_j, 0) for each changepoint s_j of the row; an infinite s_j gives zeros."""
+    return np.column_stack([t, np.ones_like(t), np.maximum(t[:, None] - cps, 0.0)])
 
 
-def fit_changepoint_trend(
+def _changepoints(first: np.ndarray, t: np.ndarray, w: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per series the number of its changepoints and their times, filled up with infinity.
+
+    They sit at evenly spaced positions of the first 80% of the (repeated) rows.
+    """
+    hist = np.floor(np.add.reduceat(w, first) * CHANGEPOINT_RANGE)
+    count = np.clip(hist - 1, 0, most).astype(int)
+    order = np.arange(1, count.max() + 1)
+    positions = (order * ((hist - 1) / np.maximum(count, 1))[:, None]).round()
+    upto = np.cumsum(w)
+    rows = np.searchsorted(upto, (upto[first] - w[first])[:, None] + positions, side="right")
+    return count, np.where(order <= count[:, None], t[np.minimum(rows, t.size - 1)], np.inf)
+
+
+def fit_changepoint_trends(
+    first: np.ndarray,
     t: np.ndarray,
     y: np.ndarray,
-    w: np.ndarray | None = None,
+    w: np.ndarray,
     iterations: int = MAX_ITERATIONS,
     tol: float = 1e-7,
     changepoints: int = MAX_CHANGEPOINTS,
-) -> dict:
-    """Posterior mode of the piecewise-linear trend on scaled time and values.
+) -> dict[str, np.ndarray]:
+    """Posterior modes of the piecewise-linear trends of many series at once.
 
+    The rows of a series follow each other; ``first`` holds where each begins.
     ``t`` is sorted time scaled to [0, 1], ``y`` the scaled values and ``w``
     how many times each (t, y) pair occurs; a weighted fit equals the fit of
-    the rows repeated. Changepoints sit at evenly spaced positions of the
-    first 80% of the (repeated) rows. The L1 (Laplace) penalty on slope
+    the rows repeated. The L1 (Laplace) penalty on slope
     changes is handled by majorise-minimise: each step solves a small ridge
     system whose weights come from the previous changes. The noise scale is
     updated in closed form between steps and kept above a floor, so an
-    exact line does not divide by zero. Steps go on until no coefficient moves
-    by more than ``tol``; a fit that has not settled after ``iterations`` steps
-    raises an error.
+    exact line does not divide by zero. Steps go on until no coefficient of a
+    series moves by more than ``tol``; a fit that has not settled after
+    ``iterations`` steps raises an error.
     """
-    w = np.ones_like(t) if w is None else np.asarray(w, dtype=float)
-    n = float(w.sum())
-    hist = int(np.floor(n * CHANGEPOINT_RANGE))
-    n_cp = min(changepoints, hist - 1)
-    if n_cp > 0:
-        positions = np.linspace(0, hist - 1, n_cp + 1).round()[1:]
-        cps = t[np.searchsorted(np.cumsum(w), positions, side="right")]
-    else:
-        cps = np.zeros(0)
-    a = _design(t, cps)
-    aw = a * w[:, None]
-    ata, aty = a.T @ aw, aw.T @ y
+    total = lambda values: np.add.reduceat(values, first)
+    count, cps = _changepoints(first, t, w, changepoints)
+    series = np.repeat(np.arange(first.size), np.diff(np.append(first, t.size)))
+    a = _design(t, cps[series])
+    ata = np.stack([total(a * (w * column)[:, None]) for column in a.T], axis=1)
+    aty, yty, n = total(a * (w * y)[:, None]), total(w * y * y), total(w)
     # Start from a nearly unpenalised fit, where the noise estimate is small
     # and every changepoint is free; the majorise-minimise steps then shrink
     # the changes the data do not support. (A zero start would be a fixed
     # point of the L1 majoriser.)
-    theta = np.linalg.solve(ata + np.eye(a.shape[1]) * 1e-6, aty)
-    sigma2 = max(float(np.sum(w * (y - a @ theta) ** 2)) / n, 1e-8)
+    theta = np.linalg.solve(ata + np.eye(a.shape[1]) * 1e-6, aty[..., None])[..., 0]
+    sigma2 = np.maximum(total(w * (y - np.sum(a * theta[series], axis=1)) ** 2) / n, 1e-8)
+    # Series with more changepoints than most are solved apart, so that the others' systems stay small.
+    fitted, noise = np.zeros_like(theta), np.empty_like(sigma2)
+    for some in (count <= np.median(count), count > np.median(count)):
+        if some.any():
+            wide = 2 + count[some].max()
+            parts = ata[some, :wide, :wide], aty[some, :wide], yty[some], n[some], theta[some, :wide], sigma2[some]
+            fitted[some, :wide], noise[some] = _settled(*parts, iterations, tol)
+    deltas = np.where(np.abs(fitted[:, 2:]) < 1e-8, 0.0, fitted[:, 2:])
+    return {"k": fitted[:, 0], "m": fitted[:, 1], "deltas": deltas, "cps": cps, "count": count, "sigma": np.sqrt(noise)}
+
+
+def _settled(
+    ata: np.ndarray, aty: np.ndarray, yty: np.ndarray, n: np.ndarray, theta: np.ndarray, sigma2: np.ndarray, iterations: int, tol: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and noise variances after majorise-minimise steps from ``theta`` and ``sigma2``."""
     s0 = NOISE_PRIOR_SD**2
-    yty = float(np.sum(w * y * y))
-    diag = np.arange(a.shape[1])
-    system = ata.copy()
+    fitted, noise = np.empty_like(theta), np.empty_like(sigma2)
+    moving = np.arange(sigma2.size)
     for _ in range(iterations):
-        system[diag, diag] = ata[diag, diag]
-        system[0, 0] += sigma2 / SLOPE_PRIOR_SD**2
-        system[1, 1] += sigma2 / SLOPE_PRIOR_SD**2
-        system[diag[2:], diag[2:]] += (sigma2 / CHANGE_PRIOR_SCALE) / np.maximum(np.abs(theta[2:]), 1e-10)
-        new = np.linalg.solve(system, aty)
-        rss = max(yty - 2.0 * float(new @ aty) + float(new @ ata @ new), 0.0)
-        sigma2 = max(s0 * (-n + math.sqrt(n * n + 4.0 * rss / s0)) / 2.0, 1e-8)
-        done = float(np.max(np.abs(new - theta))) < tol
+        system = ata.copy()
+        diagonal = np.einsum("sii->si", system)
+        diagonal[:, :2] += (sigma2 / SLOPE_PRIOR_SD**2)[:, None]
+        diagonal[:, 2:] += (sigma2 / CHANGE_PRIOR_SCALE)[:, None] / np.maximum(np.abs(theta[:, 2:]), 1e-10)
+        new = np.linalg.solve(system, aty[..., None])[..., 0]
+        explained = np.sum(new * (2.0 * aty - (ata @ new[..., None])[..., 0]), axis=1)
+        rss = np.maximum(yty - explained, 0.0)
+        sigma2 = np.maximum(s0 * (-n + np.sqrt(n * n + 4.0 * rss / s0)) / 2.0, 1e-8)
+        done = np.max(np.abs(new - theta), axis=1) < tol
         theta = new
-        if done:
-            break
+        if done.any():
+            fitted[moving[done]], noise[moving[done]] = theta[done], sigma2[done]
+            moving, theta, sigma2, ata, aty, yty, n = (v[~done] for v in (moving, theta, sigma2, ata, aty, yty, n))
+            if not moving.size:
+                break
     else:
-        raise ArithmeticError(f"the trend has not settled after {iterations} steps")
-    deltas = theta[2:]
-    deltas = np.where(np.abs(deltas) < 1e-8, 0.0, deltas)
-    return {"k": theta[0], "m": theta[1], "deltas": deltas, "cps": cps, "sigma": float(np.sqrt(sigma2))}
+        raise ArithmeticError(f"{moving.size} trends have not settled after {iterations} steps")
+    return fitted, noise
 
 
-def _trend(t: np.ndarray, fit: dict) -> np.ndarray:
-    return _design(t, fit["cps"]) @ np.concatenate([[fit["k"], fit["m"]], fit["deltas"]])
+def fit_changepoint_trend(t: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, **options) -> dict:
+    """:func:`fit_changepoint_trends` for a single series."""
+    w = np.ones_like(t) if w is None else np.asarray(w, dtype=float)
+    return {name: value[0] for name, value in fit_changepoint_trends(np.zeros(1, int), t, y, w, **options).items()}
+
+
+def _trend(t: np.ndarray, series: np.ndarray, fits: dict[str, np.ndarray]) -> np.ndarray:
+    """The fitted trend at each time ``t`` of the series with the number in ``series``."""
+    theta = np.column_stack([fits["k"], fits["m"], fits["deltas"]])
+    return np.sum(_design(t, fits["cps"][series]) * theta[series], axis=1)
 
 
 def _simulated_future_bounds(
-    t_future: np.ndarray, fit: dict, rng: np.random.Generator, level: float
+    t_future: np.ndarray, base: np.ndarray, changes_fitted: np.ndarray, sigma: float, rng: np.random.Generator, level: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Quantiles of simulated trend-plus-noise paths at future scaled times.
+    """Quantiles of simulated trend-plus-noise paths at future scaled times, around the trend ``base``.
 
     Future slope changes arrive as a Poisson process with the fitted
     changepoint rate, at uniform times after the history (t > 1), with
@@ -268,27 +303,25 @@ def _simulated_future_bounds(
     added on top. Only future times are simulated: a change after the history
     cannot move a historical point.
     """
-    base = _trend(t_future, fit)
-    if not t_future.size:
-        return base, base
     horizon = float(t_future.max())
-    n_cp = fit["cps"].size
-    rate = n_cp * (horizon - 1.0) if horizon > 1.0 else 0.0
+    rate = changes_fitted.size * (horizon - 1.0) if horizon > 1.0 else 0.0
     paths = np.repeat(base[None, :], SAMPLES, axis=0)
     if rate > 0:
         counts = rng.poisson(rate, SAMPLES)
         width = int(counts.max())
         if width > 0:
             times = 1.0 + rng.random((SAMPLES, width)) * (horizon - 1.0)
-            scale = float(np.mean(np.abs(fit["deltas"]))) + 1e-8
+            scale = float(np.mean(np.abs(changes_fitted))) + 1e-8
             changes = rng.laplace(0.0, scale, (SAMPLES, width))
             changes *= np.arange(width)[None, :] < counts[:, None]
             for j, tj in enumerate(t_future):
                 paths[:, j] += np.sum(changes * np.maximum(tj - times, 0.0), axis=1)
-    paths += rng.normal(0.0, fit["sigma"], paths.shape)
-    tail = (1.0 - level) / 2.0
-    lower, upper = np.quantile(paths, [tail, 1.0 - tail], axis=0)
-    return lower, upper
+    paths += rng.normal(0.0, sigma, paths.shape)
+    place = (SAMPLES - 1) * (1.0 - level) / 2.0
+    low, part = int(place), place - int(place)
+    ends = np.partition(np.ascontiguousarray(paths.T), [low, low + 1, SAMPLES - 2 - low, SAMPLES - 1 - low], axis=1)
+    between = lambda a, b: ends[:, a] + part * (ends[:, b] - ends[:, a])
+    return between(low, low + 1), between(SAMPLES - 1 - low, SAMPLES - 2 - low)
 
 
 def _year_days(years: np.ndarray) -> np.ndarray:
@@ -315,61 +348,89 @@ def _normal_quantile(p: float) -> float:
     return (lo + hi) / 2
 
 
-def forecast_group(
-    pdf: pd.DataFrame,
-    key: str,
+def forecast_groups(
+    names: list,
+    series: np.ndarray,
+    years: np.ndarray,
+    values: np.ndarray,
+    counts: np.ndarray,
     periods: int,
     level: float,
     changepoints: int = MAX_CHANGEPOINTS,
     until: int | None = None,
-) -> pd.DataFrame:
-    """Fit one entity's changepoint trend and predict each of its years.
-
-    ``pdf`` holds one entity's distinct ``(year, y)`` pairs with their count
-    ``w``; a null ``y`` marks a year to predict without an observation. The
-    result has one row per distinct year plus ``periods`` future years, or all
-    up to the year ``until`` where that is given.
+) -> tuple[np.ndarray, ...]:
+    """Fit the changepoint trends of many entities and predict each of their years.
+
+    Each row is a distinct pair of a year and a value with its count, and
+    ``series`` the place of its entity in ``names``; a NaN marks a year to predict
+    without an observation. Returns ``series, year, yhat, yhat_lower,
+    yhat_upper`` with one row per distinct year plus ``periods`` future years, or
+    all up to the year ``until`` where that is given. Entities with fewer than
+    two observations are left out.
     Historical years get the fitted trend with bounds of the observation
     noise, whose quantiles are known exactly; future years get simulated
     bounds that add possible slope changes to the noise.
     """
-    years_all = pdf["year"].to_numpy(dtype=np.int64)
-    values = pdf["y"].to_numpy(dtype=float)
-    counts = pdf["w"].to_numpy(dtype=float)
-    keep = ~np.isnan(values)
-    entity = pdf[key].iloc[0]
-    if counts[keep].sum() < 2:
-        return pd.DataFrame(
-            {
-                key: pdf[key].iloc[:0].reset_index(drop=True),
-                "year": pd.Series([], dtype="int32"),
-                **{c: pd.Series([], dtype="float64") for c in ("yhat", "yhat_lower", "yhat_upper")},
-            }
-        )
-    obs_years, y, w = years_all[keep], values[keep], counts[keep]
-    order = np.lexsort((y, obs_years))
-    obs_years, y, w = obs_years[order], y[order], w[order]
-    years_hist = np.unique(years_all)
-    last = int(years_hist[-1])
-    future = np.arange(last + 1, (last + periods if until is None else until) + 1)
-    years = np.concatenate([years_hist, future])
-    obs_days = _year_days(obs_years)
-    start, span = obs_days[0], obs_days[-1] - obs_days[0]
-    if span <= 0:
-        flat = np.full(years.size, float(np.sum(w * y) / np.sum(w)))
-        return pd.DataFrame({key: entity, "year": years, "yhat": flat, "yhat_lower": flat, "yhat_upper": flat})
-    y_scale = float(np.max(np.abs(y))) or 1.0
-    fit = fit_changepoint_trend((obs_days - start) / span, y / y_scale, w, changepoints=changepoints)
-    t_hist = (_year_days(years_hist) - start) / span
-    t_future = (_year_days(future) - start) / span
-    hist = _trend(t_hist, fit)
-    z = _normal_quantile(1.0 - (1.0 - level) / 2.0) * fit["sigma"]
-    lower_f, upper_f = _simulated_future_bounds(t_future, fit, np.random.default_rng(stable_seed(entity)), level)
-    yhat = np.concatenate([hist, _trend(t_future, fit)]) * y_scale
-    lower = np.concatenate([hist - z, lower_f]) * y_scale
-    upper = np.concatenate([hist + z, upper_f]) * y_scale
+    enough = np.bincount(series, np.where(np.isnan(values), 0.0, counts), len(names)) >= 2
+    if not enough.any():
+        return np.zeros(0, int), np.zeros(0, int), *(np.zeros(0),) * 3
+    numbers = np.flatnonzero(enough)
+    rows = np.lexsort((values, years, series))
+    rows = rows[enough[series[rows]]]
+    series, years, values, w = np.searchsorted(numbers, series[rows]), years[rows], values[rows], counts[rows].astype(float)
+
+    # The years to predict: those of the input, then the future ones.
+    past = np.append(True, (np.diff(series) != 0) | (np.diff(years) != 0))
+    past_series, past_years = series[past], years[past]
+    last = past_years[np.append(np.flatnonzero(np.diff(past_series)), past_series.size - 1)]
+    ahead = np.maximum((last + periods if until is None else until) - last, 0)
+    future_first = np.cumsum(ahead) - ahead
+    future_series = np.repeat(np.arange(numbers.size), ahead)
+    future_years = last[future_series] + 1 + np.arange(future_series.size) - future_first[future_series]
+
+    seen = ~np.isnan(values)
+    series, days, values, w = series[seen], _year_days(years[seen]), values[seen], w[seen]
+    first = np.append(0, np.flatnonzero(np.diff(series)) + 1)
+    start, span = days[first], np.maximum.reduceat(days, first) - days[first]
+    one_year = span <= 0
+    span = np.where(one_year, 1.0, span)
+    scale = np.maximum.reduceat(np.abs(values), first)
+    scale = np.where(scale == 0, 1.0, scale)
+    fits = fit_changepoint_trends(first, (days - start[series]) / span[series], values / scale[series], w, changepoints=changepoints)
+
+    t_past = (_year_days(past_years) - start[past_series]) / span[past_series]
+    t_future = (_year_days(future_years) - start[future_series]) / span[future_series]
+    hist, future = _trend(t_past, past_series, fits), _trend(t_future, future_series, fits)
+    z = _normal_quantile(1.0 - (1.0 - level) / 2.0) * fits["sigma"][past_series]
+    lower_f, upper_f = np.empty_like(future), np.empty_like(future)
+    for i in np.flatnonzero((ahead > 0) & ~one_year):
+        at = slice(future_first[i], future_first[i] + ahead[i])
+        rng = np.random.default_rng(stable_seed(names[numbers[i]]))
+        changes = fits["deltas"][i, : fits["count"][i]]
+        lower_f[at], upper_f[at] = _simulated_future_bounds(t_future[at], future[at], changes, fits["sigma"][i], rng, level)
+
+    out = np.concatenate([past_series, future_series])
+    yhat, lower, upper = (np.concatenate(v) * scale[out] for v in ((hist, future), (hist - z, lower_f), (hist + z, upper_f)))
     lower, upper = np.minimum(lower, yhat), np.maximum(upper, yhat)
-    return pd.DataFrame({key: entity, "year": years, "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper})
+    # Values of a single year have no trend.
+    flat = np.add.reduceat(w * values, first) / np.add.reduceat(w, first)
+    yhat, lower, upper = (np.where(one_year[out], flat[out], v) for v in (yhat, lower, upper))
+    return numbers[out], np.concatenate([past_years, future_years]), yhat, lower, upper
+
+
+def forecast_group(
+    pdf: pd.DataFrame,
+    key: str,
+    periods: int,
+    level: float,
+    changepoints: int = MAX_CHANGEPOINTS,
+    until: int | None = None,
+) -> pd.DataFrame:
+    """:func:`forecast_groups` for one entity with the columns ``key, year, y, w``."""
+    columns = (pdf[c].to_numpy(dtype=d) for c, d in (("year", np.int64), ("y", float), ("w", float)))
+    name = pdf[key].iloc[0]
+    found = forecast_groups([name], np.zeros(len(pdf), int), *columns, periods, level, changepoints, until)
+    return pd.DataFrame({key: name, **dict(zip(("year", "yhat", "yhat_lower", "yhat_upper"), found[1:]))})
 
 
 def changepoint_trends(
@@ -385,7 +446,8 @@ def changepoint_trends(
 
     Repeated observations are counted before the shuffle, so a group holds
     one entity's distinct ``(year, value)`` pairs, however many copies a key
-    has; the weighted fit equals the fit of the repeated rows. Every entity is
+    has; the weighted fit equals the fit of the repeated rows. A task fits many
+    entities at once. Every entity is
     forecast for ``periods`` years after its own last one, or up to the year
     ``until``. Entities with fewer than two non-null values give no rows.
     """
@@ -397,19 +459,30 @@ def changepoint_trends(
         .agg(F.count(F.lit(1)).alias("w"))
     )
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return forecast_group(pdf, key, periods, level, changepoints, until)
-
-    # Ship the fitting code with the task, so executors need only NumPy and
-    # pandas, not this package.
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SERIES_AT_ONCE):
+                part = batch.slice(start, SERIES_AT_ONCE)
+                names, pairs = part.column(0), part.column(1)
+                owner = np.repeat(np.arange(part.num_rows), pairs.value_lengths().to_numpy(zero_copy_only=False))
+                columns = (c.to_numpy(zero_copy_only=False) for c in pairs.flatten().flatten())
+                found = forecast_groups(names.to_pylist(), owner, *columns, periods, level, changepoints, until)
+                yield pa.RecordBatch.from_arrays(
+                    [names.take(pa.array(found[0])), pa.array(found[1].astype(np.int32)), *map(pa.array, found[2:])],
+                    [key, "year", "yhat", "yhat_lower", "yhat_upper"],
+                )
+
+    # Ship the fitting code with the task, so executors need only NumPy, pandas
+    # and Arrow, not this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    # The grouped input is small but each group costs a model fit, so the
+    # The grouped input is small but each entity costs a model fit, so the
     # partition count follows the cluster's cores rather than the byte size
     # that adaptive execution would coalesce to.
     spark = series.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return pairs.repartition(tasks, key).groupBy(key).applyInPandas(fit, out_schema)
+    groups = pairs.repartition(tasks, key).groupBy(key).agg(F.collect_list(F.struct("year", "y", "w")).alias("pairs"))
+    return groups.mapInArrow(fit, out_schema)
 
 
 def forecast_changepoint(

@@ -132,3 +132,24 @@ def test_more_steps_do_not_change_a_settled_trend():
         y = np.cumsum(np.random.default_rng(seed).normal(0, 0.1, 13)) + 1
         fit, finer = fit_changepoint_trend(t, y), fit_changepoint_trend(t, y, tol=1e-10)
         assert np.allclose(fit["k"], finer["k"], atol=1e-3) and np.allclose(fit["deltas"], finer["deltas"], atol=1e-3)
+
+
+def test_series_fitted_together_equal_series_fitted_alone():
+    """The numbers are the same, with far fewer systems solved one after another."""
+    from unittest import mock
+
+    from shockpanel.operators import forecast
+
+    rng = np.random.default_rng(3)
+    size = rng.integers(3, 40, 300)
+    first = np.cumsum(size) - size
+    t = np.concatenate([np.linspace(0, 1, n) for n in size])
+    y, w = rng.normal(1, 0.2, t.size), rng.integers(1, 3, t.size).astype(float)
+    with mock.patch.object(np.linalg, "solve", wraps=np.linalg.solve) as together:
+        fits = forecast.fit_changepoint_trends(first, t, y, w)
+    with mock.patch.object(np.linalg, "solve", wraps=np.linalg.solve) as alone:
+        for i, (a, n) in enumerate(zip(first, size)):
+            one = forecast.fit_changepoint_trend(t[a : a + n], y[a : a + n], w[a : a + n])
+            assert np.allclose([fits["k"][i], fits["m"][i], fits["sigma"][i]], [one["k"], one["m"], one["sigma"]], atol=1e-5)
+            assert np.allclose(fits["deltas"][i, : one["count"]], one["deltas"], atol=1e-5)
+    assert together.call_count < alone.call_count / 10
