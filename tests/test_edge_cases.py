@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 
 from samples import UNIT, raw_tables
-from shockpanel.operators import analysis, forecast, lookups
+from shockpanel.operators import analysis, audit, forecast, lookups
 from shockpanel.operators.panel import build_panel, legacy_panel
 from shockpanel.operators.scores import rebound_scores, recovery_scores
 from shockpanel.operators.staging import sector_pivot_observed, stage_demographics, stage_sectors, stage_totals
@@ -244,3 +244,13 @@ def test_shift_share_splits_the_change_exactly(spark):
     found = {r.region: tuple(round(x, 6) for x in r[1:]) for r in analysis.sector_shift_share(pivot).collect()}
     assert found == {"North": (200, 220, 40, -10, -10), "South": (100, 140, 20, 10, 10)}
     assert analysis.sector_shift_share(pivot.where("year != 2019")).isEmpty()
+
+
+def test_repeated_rows_are_counted_without_shuffling_whole_rows(spark):
+    """Rows whose nulls stand in other places are different rows."""
+    total = [("v", "2019", None, "x", 1.0, None, None), ("v", "2019", "x", None, 1.0, None, None), ("v", "2019", None, None, 1.0, "x", None)]
+    rows = spark.createDataFrame(total + total[:1] * 3 + [("v", "2019", None, "x", None, None, None)], TOTAL.schema)
+    audited = audit.raw_input_audit(RawTables(rows, *(spark.createDataFrame([], k.schema) for k in (SECTOR, AGE))))
+    assert {r.source: (r.rows, r.repeated_rows) for r in audited.collect()}[TOTAL.table] == (7, 3)
+    plan = audited._jdf.queryExecution().executedPlan().toString()
+    assert not any("value_label" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
