@@ -481,8 +481,9 @@ def changepoint_trends(
     # that adaptive execution would coalesce to.
     spark = series.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    groups = pairs.repartition(tasks, key).groupBy(key).agg(F.collect_list(F.struct("year", "y", "w")).alias("pairs"))
-    return groups.mapInArrow(fit, out_schema)
+    groups = pairs.groupBy(key).agg(F.collect_list(F.struct("year", "y", "w")).alias("pairs"))
+    share = F.pmod(F.xxhash64(key), F.lit(tasks)).cast("int")
+    return groups.withColumn("share", share).repartitionById(tasks, F.col("share")).groupBy("share").applyInArrow(fit, out_schema)
 
 
 def forecast_changepoint(
