@@ -1,10 +1,10 @@
 """Regions compared with the regions most like them.
 
 The nearest regions are found without comparing all pairs. The space of the
-three covariates is divided into cells at every power of two. A place that has
-enough regions in its own cell of one size finds all its peers among the cells
-around it at the next size, so a place reads small cells where regions are
-dense and large ones where they are few.
+three covariates is divided into cells at every power of two. The smallest cell
+around a place that has enough regions tells how far its peers can be at most,
+and only cells of that size within this distance are searched. So a place reads
+small cells where regions are dense and large ones where they are few.
 """
 
 from __future__ import annotations
@@ -34,22 +34,29 @@ def _nearest(places: DataFrame, k: int) -> DataFrame:
     top = max((lows_highs[2 * i + 1] or 0) - low[i] for i in axes).bit_length()  # one cell holds everything
 
     cell = F.array(*(F.call_function("shiftright", F.col("place")[i] - F.lit(low[i]), F.col("level")) for i in axes))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(top + 1))).alias("level")
-    cells = materialize(places.select("place", "regions", levels).withColumn("cell", cell))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(top))).alias("level")
+    cells = places.select("place", "regions", levels).withColumn("cell", cell)
     full = cells.groupBy("level", "cell").agg(F.sum(F.size("regions")).alias("held")).where((F.col("held") >= k) | (F.col("level") == top))
-    own = cells.join(full, ["level", "cell"]).groupBy("place").agg(F.min("level").alias("level"))
+    own = cells.join(full, ["level", "cell"]).groupBy("place").agg(F.min("level").alias("level")).withColumn("cell", cell)
 
-    # Any two points of a cell are less than two cell widths apart, which is one width at the next level.
-    wider = own.withColumn("level", F.col("level") + 1).withColumn("cell", cell)
-    for i in axes:
-        wider = wider.withColumn(f"step_{i}", F.explode(F.array(*map(F.lit, (-1, 0, 1)))))
-    around = wider.select("place", "level", F.array(*(F.col("cell")[i] + F.col(f"step_{i}") for i in axes)).alias("cell"))
-    found = around.join(cells.withColumnRenamed("place", "other"), ["level", "cell"])
-    apart = [(F.col("place")[i] - F.col("other")[i]).cast(_WHOLE) for i in axes]
-    distance = sum((d * d for d in apart[1:]), apart[0] * apart[0])
-    near = found.select("place", distance.alias("distance"), F.explode("regions").alias("r"))
+    others = cells.withColumnRenamed("place", "other")
+    apart = [F.col("place")[i] - F.col("other")[i] for i in axes]
+    squares = [d.cast(_WHOLE) * d.cast(_WHOLE) for d in apart]
+    distance = sum(squares[1:], squares[0]).alias("distance")
     order = Window.partitionBy("place").orderBy("distance", "r.region")
-    kept = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k)
+    first = lambda near: near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k)
+
+    inside = own.join(others, ["level", "cell"]).select("place", "level", distance, F.explode("regions").alias("r"))
+    reach = (F.floor(F.sqrt(F.max("distance").cast("double"))) + 1).cast("long")
+    around = first(inside).groupBy("place").agg(F.first("level").alias("level"), reach.alias("reach"))
+    for i in axes:
+        ends = (F.call_function("shiftright", F.col("place")[i] - F.lit(low[i]) + r, F.col("level")) for r in (-F.col("reach"), F.col("reach")))
+        around = around.withColumn(f"cell_{i}", F.explode(F.sequence(*ends)))
+    around = around.withColumn("cell", F.array(*(F.col(f"cell_{i}") for i in axes))).select("place", "reach", "level", "cell")
+    found = around.join(others, ["level", "cell"])
+    for d in apart:
+        found = found.where(F.abs(d) <= F.col("reach"))
+    kept = first(found.select("place", distance, F.explode("regions").alias("r")))
     return kept.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("n", "r"))).alias("near"))
 
 
