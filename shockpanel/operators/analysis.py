@@ -312,22 +312,17 @@ def compare_rule_panels(both: DataFrame) -> DataFrame:
     """:func:`compare_panel_paths` over the two-rule panel in a single aggregation.
 
     ``both`` is :func:`shockpanel.operators.panel.build_panel_both_rules`.
-    Its rows are unpivoted once and grouped per ``(year, region, column)``,
-    counting each rule's rows and taking each rule's value, so the two-rule
-    panel is computed once and never joined with itself.
+    Its rows are grouped per ``(year, region)``, counting each rule's rows and
+    taking each rule's values, so the two-rule panel is computed once and never
+    joined with itself. Values are unpivoted only after that shuffle.
     """
-    long = unpivot_values(both, VALUE_COLUMNS, ["rule", *KEYS])
-    sql, legacy = F.col("rule") == "scheduled", F.col("rule") == "legacy"
-    cells = long.groupBy(*KEYS, "column").agg(
-        F.count_if(sql).alias("_n_sql"),
-        F.count_if(legacy).alias("_n_legacy"),
-        F.max(F.when(sql, F.col("value"))).alias("sql_value"),
-        F.max(F.when(legacy, F.col("value"))).alias("legacy_value"),
-    )
-    single = (F.col("_n_sql") == 1) & (F.col("_n_legacy") == 1)
-    return cells.where(single & ~F.col("sql_value").eqNullSafe(F.col("legacy_value"))).select(
-        "year", "region", "column", "sql_value", "legacy_value"
-    )
+    sides = {"sql": F.col("rule") == "scheduled", "legacy": F.col("rule") == "legacy"}
+    counts = [F.count_if(of).alias(f"_n_{side}") for side, of in sides.items()]
+    values = [F.max(F.when(of, F.col(c).cast("double"))).alias(f"_{side}_{c}") for side, of in sides.items() for c in VALUE_COLUMNS]
+    single = both.groupBy(*KEYS).agg(*counts, *values).where("_n_sql = 1 and _n_legacy = 1")
+    pair = lambda c: F.struct(F.lit(c).alias("column"), *(F.col(f"_{side}_{c}").alias(f"{side}_value") for side in sides))
+    cells = single.select(*KEYS, F.inline(F.array(*map(pair, VALUE_COLUMNS))))
+    return cells.where(~F.col("sql_value").eqNullSafe(F.col("legacy_value")))
 
 
 def tie_rank(df: DataFrame, score: str, rank_col: str) -> DataFrame:
