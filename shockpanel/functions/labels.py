@@ -78,7 +78,7 @@ def area_code(area: Column | str) -> Column:
     a = _col(area)
     pos = F.instr(a, "<")
     rest = F.when(pos > 0, a.substr(pos + 1, F.length(a)))
-    return F.split_part(rest, F.lit(">"), F.lit(1))
+    return F.substring_index(rest, ">", 1)
 
 
 def sector_class(label: Column | str, rule: str = "scheduled") -> Column:
