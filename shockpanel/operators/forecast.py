@@ -20,7 +20,6 @@ series that ends early has extrapolated rows marked false.
 
 from __future__ import annotations
 
-import functools
 import math
 import sys
 import zlib
@@ -335,7 +334,6 @@ def stable_seed(key: object) -> int:
     return zlib.crc32(str(key).encode("utf-8"))
 
 
-@functools.lru_cache(maxsize=16)
 def _normal_quantile(p: float) -> float:
     """Standard normal quantile by bisection on the error function."""
     lo, hi = -10.0, 10.0
