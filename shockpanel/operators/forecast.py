@@ -184,7 +184,9 @@ CHANGEPOINT_RANGE = 0.8
 MAX_CHANGEPOINTS = 25  # the published model's default
 MAX_ITERATIONS = 100_000  # far above what a fit needs; reaching it is an error
 SAMPLES = 1000
-SERIES_AT_ONCE = 5000  # fitted together by a task
+SERIES_AT_ONCE = 10_000  # fitted together by a task
+SYSTEMS_AT_ONCE = 512  # eliminated together, few enough for a processor's cache
+FEW_SYSTEMS = 32  # below this, solving them one by one is faster
 
 
 def _design(t: np.ndarray, cps: np.ndarray) -> np.ndarray:
@@ -251,27 +253,49 @@ def fit_changepoint_trends(
     return {"k": fitted[:, 0], "m": fitted[:, 1], "deltas": deltas, "cps": cps, "count": count, "sigma": np.sqrt(noise)}
 
 
+def _solved(ata: np.ndarray, ridge: np.ndarray, aty: np.ndarray) -> np.ndarray:
+    """Solutions of the systems ``ata + diag(ridge)`` of many series, which lie along the last axis.
+
+    The matrices are positive definite, so elimination needs no pivoting and each
+    of its steps serves all series at once.
+    """
+    system, found = ata.copy(), aty.copy()
+    np.einsum("iis->is", system)[...] += ridge
+    if system.shape[2] < FEW_SYSTEMS:
+        return np.linalg.solve(np.moveaxis(system, 2, 0), found.T[..., None])[..., 0].T
+    for k in range(len(found) - 1):
+        factors = system[k + 1 :, k] / system[k, k]
+        system[k + 1 :, k + 1 :] -= factors[:, None] * system[k, k + 1 :]
+        found[k + 1 :] -= factors * found[k]
+    for k in reversed(range(len(found))):
+        found[k] = (found[k] - np.sum(system[k, k + 1 :] * found[k + 1 :], axis=0)) / system[k, k]
+    return found
+
+
 def _settled(
     ata: np.ndarray, aty: np.ndarray, yty: np.ndarray, n: np.ndarray, theta: np.ndarray, sigma2: np.ndarray, iterations: int, tol: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients and noise variances after majorise-minimise steps from ``theta`` and ``sigma2``."""
     s0 = NOISE_PRIOR_SD**2
     fitted, noise = np.empty_like(theta), np.empty_like(sigma2)
+    ata, aty, theta = (np.ascontiguousarray(np.moveaxis(v, 0, -1)) for v in (ata, aty, theta))
     moving = np.arange(sigma2.size)
     for _ in range(iterations):
-        system = ata.copy()
-        diagonal = np.einsum("sii->si", system)
-        diagonal[:, :2] += (sigma2 / SLOPE_PRIOR_SD**2)[:, None]
-        diagonal[:, 2:] += (sigma2 / CHANGE_PRIOR_SCALE)[:, None] / np.maximum(np.abs(theta[:, 2:]), 1e-10)
-        new = np.linalg.solve(system, aty[..., None])[..., 0]
-        explained = np.sum(new * (2.0 * aty - (ata @ new[..., None])[..., 0]), axis=1)
+        ridge = np.empty_like(theta)
+        ridge[:2] = sigma2 / SLOPE_PRIOR_SD**2
+        ridge[2:] = sigma2 / CHANGE_PRIOR_SCALE / np.maximum(np.abs(theta[2:]), 1e-10)
+        blocks = (slice(at, at + SYSTEMS_AT_ONCE) for at in range(0, moving.size, SYSTEMS_AT_ONCE))
+        new = np.concatenate([_solved(ata[..., b], ridge[:, b], aty[:, b]) for b in blocks], axis=1)
+        # The same as new * (2 * aty - ata @ new), since new solves the system.
+        explained = np.sum(new * (aty + ridge * new), axis=0)
         rss = np.maximum(yty - explained, 0.0)
         sigma2 = np.maximum(s0 * (-n + np.sqrt(n * n + 4.0 * rss / s0)) / 2.0, 1e-8)
-        done = np.max(np.abs(new - theta), axis=1) < tol
+        done = np.max(np.abs(new - theta), axis=0) < tol
         theta = new
         if done.any():
-            fitted[moving[done]], noise[moving[done]] = theta[done], sigma2[done]
-            moving, theta, sigma2, ata, aty, yty, n = (v[~done] for v in (moving, theta, sigma2, ata, aty, yty, n))
+            fitted[moving[done]], noise[moving[done]] = theta[:, done].T, sigma2[done]
+            left = np.flatnonzero(~done)
+            moving, theta, sigma2, ata, aty, yty, n = (v.take(left, axis=-1) for v in (moving, theta, sigma2, ata, aty, yty, n))
             if not moving.size:
                 break
     else:
@@ -304,21 +328,26 @@ def _simulated_future_bounds(
     """
     horizon = float(t_future.max())
     rate = changes_fitted.size * (horizon - 1.0) if horizon > 1.0 else 0.0
-    paths = np.repeat(base[None, :], SAMPLES, axis=0)
+    paths = np.repeat(base[:, None], SAMPLES, axis=1)
     if rate > 0:
         counts = rng.poisson(rate, SAMPLES)
         width = int(counts.max())
         if width > 0:
-            times = 1.0 + rng.random((SAMPLES, width)) * (horizon - 1.0)
+            # Only the changes that arrive are worked out, by the inverse of the Laplace distribution.
+            arrives = np.flatnonzero(np.arange(width) < counts[:, None])
+            times = 1.0 + rng.random(SAMPLES * width)[arrives] * (horizon - 1.0)
             scale = float(np.mean(np.abs(changes_fitted))) + 1e-8
-            changes = rng.laplace(0.0, scale, (SAMPLES, width))
-            changes *= np.arange(width)[None, :] < counts[:, None]
+            place = rng.random(SAMPLES * width)[arrives]
+            upper = place >= 0.5
+            changes = scale * np.log(np.maximum(2.0 * np.where(upper, 1.0 - place, place), 1e-300))
+            changes = np.where(upper, -changes, changes)
+            path = np.repeat(np.arange(SAMPLES), counts)
             for j, tj in enumerate(t_future):
-                paths[:, j] += np.sum(changes * np.maximum(tj - times, 0.0), axis=1)
-    paths += rng.normal(0.0, sigma, paths.shape)
+                paths[j] += np.bincount(path, changes * np.maximum(tj - times, 0.0), SAMPLES)
+    paths += rng.normal(0.0, sigma, (SAMPLES, base.size)).T
     place = (SAMPLES - 1) * (1.0 - level) / 2.0
     low, part = int(place), place - int(place)
-    ends = np.partition(np.ascontiguousarray(paths.T), [low, low + 1, SAMPLES - 2 - low, SAMPLES - 1 - low], axis=1)
+    ends = np.partition(paths, [low, low + 1, SAMPLES - 2 - low, SAMPLES - 1 - low], axis=1)
     between = lambda a, b: ends[:, a] + part * (ends[:, b] - ends[:, a])
     return between(low, low + 1), between(SAMPLES - 1 - low, SAMPLES - 2 - low)
 

@@ -153,3 +153,16 @@ def test_series_fitted_together_equal_series_fitted_alone():
             assert np.allclose([fits["k"][i], fits["m"][i], fits["sigma"][i]], [one["k"], one["m"], one["sigma"]], atol=1e-5)
             assert np.allclose(fits["deltas"][i, : one["count"]], one["deltas"], atol=1e-5)
     assert together.call_count < alone.call_count / 10
+
+
+@pytest.mark.parametrize("series", [1, 500])
+def test_systems_of_many_series_are_solved_exactly(series):
+    """Also with the very large weights that hold a slope change at zero."""
+    from shockpanel.operators import forecast
+
+    rng = np.random.default_rng(series)
+    a = rng.normal(size=(series, 13, 8))
+    ata, right = np.einsum("sni,snj->sij", a, a), rng.normal(size=(series, 8))
+    ridge = np.where(rng.random((series, 8)) < 0.3, 1e9, 0.1)
+    got = forecast._solved(np.moveaxis(ata, 0, 2), ridge.T, right.T)
+    assert np.allclose(got.T, np.linalg.solve(ata + ridge[:, None] * np.eye(8), right[..., None])[..., 0], rtol=1e-8, atol=1e-12)
