@@ -22,7 +22,7 @@ from ..operators.scores import recovery_scores
 from ..sources.exports import EXPORT_COLUMNS, as_raw_table, read_export_folder, read_sample_csv, sample_rows
 from ..sources.raw import KINDS, RawTables, conform
 from ..sources.tables import TableStore
-from .jobs import FORECAST_TABLE, PANEL_TABLE, SCORES_TABLE, STAGING_VIEWS, publish_forecast, publish_scores
+from .jobs import FORECAST_TABLE, PANEL_TABLE, SCORES_TABLE, STAGING_VIEWS, publish_scores_and_forecast
 
 EXPORT_ROWS_TABLE = "export_rows"
 
@@ -90,7 +90,6 @@ def lookups_after_refresh(spark: SparkSession, folder: str, exports: str, store:
     writes no forecast, so the earlier one goes on answering.
     """
     store = store or TableStore(spark)
-    publish_scores(spark, folder, store)
-    publish_forecast(spark, folder, store)
+    publish_scores_and_forecast(spark, folder, store)
     monthly_refresh(spark, exports, store)
     return lookups.region_answers(store.read(SCORES_TABLE), store.read(FORECAST_TABLE))

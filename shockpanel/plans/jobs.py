@@ -356,10 +356,23 @@ def forecast_backtest(spark: SparkSession, folder: str, cutoff: int = 2022) -> D
     return backtest.backtest(materialize(panel), cutoff)
 
 
-def publish_forecast(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Forecast every region in one grouped job and replace the forecast table."""
+def publish_forecast(
+    spark: SparkSession, folder: str, store: TableStore | None = None, panel: DataFrame | None = None
+) -> DataFrame:
+    """Forecast every region in one grouped job and replace the forecast table.
+
+    ``panel`` is the panel of the folder's raw tables where it was published
+    already; without it, it is built anew.
+    """
+    store = _store(spark, store)
+    return store.replace(FORECAST_TABLE, forecast.forecast_changepoint(panel or panel_of(spark, folder)))
+
+
+def publish_scores_and_forecast(spark: SparkSession, folder: str, store: TableStore | None = None) -> None:
+    """Replace the panel, the scores and the forecast, reading the raw tables once."""
     store = _store(spark, store)
-    return store.replace(FORECAST_TABLE, forecast.forecast_changepoint(panel_of(spark, folder)))
+    publish_scores(spark, folder, store)
+    publish_forecast(spark, folder, store, store.read(PANEL_TABLE))
 
 
 def forecast_quality_checks(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 from collections import defaultdict
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -156,8 +157,16 @@ def write_raw(tables: RawTables, folder: str) -> None:
         tables.of(kind.kind).write.parquet(os.path.join(folder, f"{kind.table}.parquet"))
 
 
+@pytest.fixture()
+def raw_reads(monkeypatch):
+    """Counts how often a job reads the raw tables."""
+    reads = mock.Mock(wraps=jobs.read_raw_tables)
+    monkeypatch.setattr(jobs, "read_raw_tables", reads)
+    return reads
+
+
 @pytest.mark.parametrize("years", [(2019, 2020, 2023), (2019, 2020)])
-def test_lookups_answer_from_the_refreshed_tables(spark, tmp_root, years):
+def test_lookups_answer_from_the_refreshed_tables(spark, tmp_root, years, raw_reads):
     """Without the year 2023 a check fails, and the forecast published before goes on answering."""
     old = [("2019", "Old", 10.0, None), ("2020", "Old", 11.0, None), ("2023", "Old", 12.0, None)]
     write_raw(raw(spark, old, [(y, a, "GOODS MANUFACTURING", n, f) for y, a, n, f in old], [(y, a, AGE_BANDS[3], n, f) for y, a, n, f in old]), f"{tmp_root}/raw")
@@ -165,6 +174,7 @@ def test_lookups_answer_from_the_refreshed_tables(spark, tmp_root, years):
         write_export(f"{tmp_root}/landing", kind, "1.csv", [f"Persons in thousands,{y},New <N1>,{middle}{y - 2009}.0,," for y in years])
     store = TableStore(spark, f"{tmp_root}/tables")
     got = {r.region: r for r in ingest.lookups_after_refresh(spark, f"{tmp_root}/raw", f"{tmp_root}/landing", store).collect()}
+    assert raw_reads.call_count == 1
     assert got["New"].shock_magnitude == 10.0
     if 2023 in years:
         assert got.keys() == {"New"} and got["New"].recovery_score == 40.0
