@@ -419,5 +419,8 @@ def region_forecast(spark: SparkSession, folder: str, name: str = "velmora", sto
 
 def published_area_lookups(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Scores and forecast of every registered area, from the published tables alone."""
+    store = store or lookup_store(spark, folder)
+    if not store.holds(SCORES_TABLE) and not store.holds(FORECAST_TABLE):
+        publish_scores_and_forecast(spark, folder, store)
     scores, future = (_published(spark, folder, t, store) for t in (SCORES_TABLE, FORECAST_TABLE))
     return lookups.area_lookups(read_table(spark, folder, "area_register"), scores, future)

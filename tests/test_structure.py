@@ -182,3 +182,14 @@ def test_lookups_answer_from_the_refreshed_tables(spark, tmp_root, years, raw_re
     else:
         assert got.keys() == {"New", "Old"} and got["New"].forecast == [] and got["New"].recovery_score is None
         assert got["Old"].recovery_score is None and [f.year for f in got["Old"].forecast] == [2024, 2025, 2026]
+
+
+def test_area_lookups_publish_from_one_reading(spark, tmp_root, raw_reads):
+    rows = [("2019", "A", 10.0, None), ("2020", "A", 11.0, None), ("2023", "A", 12.0, None)]
+    write_raw(raw(spark, rows, [(y, a, "GOODS MANUFACTURING", n, f) for y, a, n, f in rows], [(y, a, AGE_BANDS[3], n, f) for y, a, n, f in rows]), tmp_root)
+    spark.createDataFrame([("X1", "a", None), ("X2", "b", None)], REGISTER).write.parquet(f"{tmp_root}/area_register.parquet")
+    for _ in range(2):  # the second time, the published tables answer
+        got = {r.area_code: r for r in jobs.published_area_lookups(spark, tmp_root).collect()}
+        assert got["X1"].recovery_score == 20.0 and [f.year for f in got["X1"].forecast] == [2024, 2025, 2026]
+        assert got["X2"].region is None and got["X2"].forecast == []
+        assert raw_reads.call_count == 1
